@@ -70,9 +70,11 @@ def merge_cells(existing: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def cells_from_texts(texts: DataFrame, text: Column, version: Column, prefix: str,
-                     family: str, qualifier: str) -> DataFrame:
-    """One cell per input row: key ``prefix + text``, the given column, value ``text``."""
+                     family: str, qualifier: str, keep=()) -> DataFrame:
+    """One cell per input row: key ``prefix + text``, the given column, value ``text``
+    (plus the input columns named in ``keep``)."""
     return texts.select(
+        *keep,
         F.concat(F.lit(prefix), text).alias("row_key"),
         F.lit(family).alias("family"),
         F.lit(qualifier).alias("qualifier"),
