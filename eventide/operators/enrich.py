@@ -15,11 +15,14 @@ from pyspark.sql import types as T
 
 
 def call_service(df: DataFrame, arg_col: str, client_factory: Callable[[], object],
-                 attempts: int = 3, concurrency: int = 4, backoff_s: float = 0.05) -> DataFrame:
+                 attempts: int = 3, concurrency: int = 4, backoff_s: float = 0.05,
+                 transient: tuple = (ConnectionError, TimeoutError)) -> DataFrame:
     """Add ``result`` (long) and ``error`` (string) by calling ``client.call(arg)`` per row.
 
     ``client_factory`` runs once per task. Rows with a null argument get error
-    'invalid_argument' and no call; a call failing ``attempts`` times gets 'service_error'.
+    'invalid_argument' and no call. A call raising one of the ``transient`` errors is retried
+    up to ``attempts`` times; any other error is the service's answer. Either way a failed
+    call gets 'service_error'.
     Up to ``concurrency`` calls are in flight per task. Results do not depend on batching or
     order, as long as the service is a function of its argument.
     """
@@ -42,9 +45,11 @@ def call_service(df: DataFrame, arg_col: str, client_factory: Callable[[], objec
             for attempt in range(attempts):
                 try:
                     return int(client.call(arg)), None
-                except Exception:
+                except transient:
                     if attempt + 1 < attempts:
                         time.sleep(backoff_s * (attempt + 1))
+                except Exception:
+                    break
             return None, "service_error"
 
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
