@@ -52,7 +52,7 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str):
     )
 
 
-def replay_source(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def replay_source(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
     """Every reading row once as stored, with its arrival rank, delivered through a stream in
     arrival order and written to a sink across a stop and a restart."""
     replay = _reading_replay(spark, root, "replay_source", slices)
@@ -61,7 +61,7 @@ def replay_source(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     return spark.read.schema(replay.schema).parquet(out).select(*READING_COLS, "arrival_rank")
 
 
-def running_key_count(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def running_key_count(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
     """After every reading, the running count of its device key, kept in streaming state."""
     replay = _reading_replay(spark, root, "running_key_count", slices)
     out, ckpt = work_dir(spark, "running_key_count-out"), work_dir(spark, "running_key_count-ckpt")
@@ -80,7 +80,7 @@ FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id
 """
 
 
-def count_window_average(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def count_window_average(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
     """Per device, the truncated mean of every two valid integer readings, from state kept
     across micro-batches and a restart."""
     replay = _reading_replay(spark, root, "count_window_average", slices)
@@ -106,7 +106,7 @@ SELECT device_key, pair_no, last_reading_id, CAST(trunc(total / 2) AS BIGINT) AS
 """
 
 
-def checkpointed_running_count(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def checkpointed_running_count(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
     """Per device: readings and the last arrival, from a running-count stream that
     checkpoints every second and is stopped and restarted midway.
 
@@ -139,7 +139,7 @@ GROUP BY device_key
 """
 
 
-def speed_topic_to_keyed_table(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+def speed_topic_to_keyed_table(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
     """The speed topic consumed as a stream from its earliest offsets and upserted into the
     keyed table; returns the table's current view of the written row keys.
 

@@ -232,3 +232,9 @@ def test_text_folder_round_trip_keeps_odd_lines(spark):
     write_text_folder(df, folder, "file_name", "line_no", "line")
     got = sorted(map(tuple, read_text_folder(spark, folder).collect()))
     assert got == sorted(lines)
+
+
+def test_trigger_loss_agrees_with_per_record_at_one_row_per_batch(spark, root):
+    out = {r.batch_rows: r for r in event_time.trigger_loss_report(spark, root).collect()}
+    assert out[1].n_dropped_per_batch == out[1].n_dropped_per_record
+    assert all(r.n_dropped_per_batch <= r.n_dropped_per_record for r in out.values())
