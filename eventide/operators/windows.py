@@ -22,7 +22,7 @@ def window_starts(ms: Column, size: int, slide: int) -> Column:
 
 
 def ordered_average_fold(values: Column) -> Column:
-    """The demo's running 'average': start at (v1, 1); each next v turns (a, c) into
+    """An order-dependent running 'average': start at (v1, 1); each next v turns (a, c) into
     ((a + v) div (c + 1), c + 1), ``div`` truncating toward zero. Returns struct(a, c)."""
     return F.aggregate(
         F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))),

@@ -13,7 +13,7 @@ from eventide.session import work_dir
 
 
 def fibonacci_client():
-    """Client factory for the demo number service: fib(0) = fib(1) = 1,
+    """Client factory for a local number service: fib(0) = fib(1) = 1,
     fib(n) = fib(n-1) + fib(n-2) for 2 <= n <= 90; any other n is an error."""
 
     def make():

@@ -1,4 +1,4 @@
-"""The recorded and derived demo cases, on rows built here.
+"""Small worked cases with known results, on rows built here.
 
 Times are offsets from 1,000,000,000,000 ms; 10-second windows; arrival order = seq.
 """

@@ -101,7 +101,7 @@ def test_approx_distinct_devices_within_error(spark, root, readings):
         assert row.n == r.n_readings and abs(r.approx_devices - row.d) <= 0.05 * row.d + 1
 
 
-def test_service_enrich_matches_the_demo_service(spark, root, readings):
+def test_service_enrich_matches_the_number_service(spark, root, readings):
     fib = [1, 1]
     for _ in range(2, 91):
         fib.append(fib[-1] + fib[-2])
