@@ -7,7 +7,7 @@ infinity) after its last. A row whose window end the join watermark has already
 it arrives is lost and joins nothing.
 
 The batch form below computes those watermarks exactly over the merged arrival order with
-one prefix scan; the streaming form is in :mod:`eventide.streaming.window_join`.
+one prefix scan; the streaming form is in :mod:`eventide.streaming.event_time`.
 """
 
 from __future__ import annotations
@@ -46,15 +46,14 @@ def merged_loss(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
         "r_ev", F.when(F.col("side") == 1, F.col("event_ms"))
     )
     arrival = F.struct("ingest_ms", "side", "id")
-    # The last arrival of each input: a one-row aggregate used as a scalar subquery.
-    last = merged.agg(
-        F.max(F.when(F.col("side") == 0, arrival)).alias("l"),
-        F.max(F.when(F.col("side") == 1, arrival)).alias("r"),
-    )
-    last_left = last.select("l").scalar()
-    last_right = last.select("r").scalar()
     scanned = prefix_scan(merged, ["ingest_ms", "side", "id"], {"l_max": "l_ev", "r_max": "r_ev"},
                           buckets=buckets)
+    # The last arrival of each input, read from the written scan: one scalar subquery.
+    last = scanned.agg(F.struct(
+        F.max(F.when(F.col("side") == 0, arrival)).alias("l"),
+        F.max(F.when(F.col("side") == 1, arrival)).alias("r"),
+    ).alias("last")).scalar()
+    last_left, last_right = last.getField("l"), last.getField("r")
     join_wm = F.least(
         _side_watermark(F.col("l_max"), arrival > last_left, delay_ms),
         _side_watermark(F.col("r_max"), arrival > last_right, delay_ms),
@@ -82,12 +81,10 @@ def pair_candidates(flagged: DataFrame, key: str = "device_key") -> DataFrame:
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, size_ms: int,
-                time_col: str) -> DataFrame:
-    """Inner join of two inputs on key and the tumbling window of ``time_col`` (no lateness).
-
-    Used for processing-time windows, where the clock is the arrival time and nothing is late.
-    Both inputs must carry ``key`` and ``time_col``; the output has ``window_start``.
-    """
-    lw = left.filter(F.col(key).isNotNull()).withColumn("window_start", window_start(F.col(time_col), size_ms))
-    rw = right.filter(F.col(key).isNotNull()).withColumn("window_start", window_start(F.col(time_col), size_ms))
+                left_time: str, right_time: str) -> DataFrame:
+    """Inner join of two inputs on key and the tumbling window of each side's clock column
+    (no lateness). Used for processing-time windows, where the clock is the arrival time and
+    nothing is late. Rows with a null key join nothing; the output has ``window_start``."""
+    lw = left.filter(F.col(key).isNotNull()).withColumn("window_start", window_start(F.col(left_time), size_ms))
+    rw = right.filter(F.col(key).isNotNull()).withColumn("window_start", window_start(F.col(right_time), size_ms))
     return lw.join(rw, [key, "window_start"], "inner")

@@ -83,14 +83,12 @@ FROM f a JOIN f b ON a.side = 0 AND b.side = 1 AND a.device_key = b.device_key A
 def processing_time_window_join(spark: SparkSession, root: str, size_ms: int = 5_000) -> DataFrame:
     """Readings and site reports with equal key in the same 5-second window of arrival time."""
     r = tables.readings(spark, root, "reading_id", "device_key", "event_ms", "ingest_ms").select(
-        "reading_id", "device_key", F.col("event_ms").alias("reading_ms"), F.col("ingest_ms").alias("clock")
+        "reading_id", "device_key", F.col("event_ms").alias("reading_ms"), F.col("ingest_ms").alias("reading_clock")
     )
     s = tables.sites(spark, root, "site_event_id", "device_key", "event_ms", "ingest_ms").select(
-        "site_event_id", "device_key", F.col("event_ms").alias("site_ms"), F.col("ingest_ms").alias("clock2")
+        "site_event_id", "device_key", F.col("event_ms").alias("site_ms"), F.col("ingest_ms").alias("site_clock")
     )
-    lw = r.filter(F.col("device_key").isNotNull()).withColumn("window_start", F.col("clock") - F.pmod("clock", F.lit(size_ms)))
-    rw = s.filter(F.col("device_key").isNotNull()).withColumn("window_start", F.col("clock2") - F.pmod("clock2", F.lit(size_ms)))
-    return lw.join(rw, ["device_key", "window_start"]).select(
+    return wj.window_join(r, s, "device_key", size_ms, "reading_clock", "site_clock").select(
         "device_key", "window_start", "reading_id", "site_event_id", "reading_ms", "site_ms"
     )
 
