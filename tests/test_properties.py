@@ -238,3 +238,46 @@ def test_trigger_loss_agrees_with_per_record_at_one_row_per_batch(spark, root):
     out = {r.batch_rows: r for r in event_time.trigger_loss_report(spark, root).collect()}
     assert out[1].n_dropped_per_batch == out[1].n_dropped_per_record
     assert all(r.n_dropped_per_batch <= r.n_dropped_per_record for r in out.values())
+
+
+def _valid_messages(root):
+    df = pd.read_parquet(f"{root}/telemetry_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
+    out = []
+    for r in df.itertuples():
+        try:
+            m = json.loads(bytes(r.value).decode("utf-8"))
+        except Exception:
+            continue
+        if isinstance(m, dict):
+            out.append((r.partition, r.offset, m))
+    return out
+
+
+def test_telemetry_channels_match_json_parser(spark, root):
+    exp = {(p, o, cid): len(c.get("waveform_data") or [])
+           for p, o, m in _valid_messages(root) for cid, c in (m.get("channel") or {}).items()}
+    got = {(r.partition, r.offset, r.channel_id): r.n_samples or 0
+           for r in telemetry.telemetry_unpack_channels(spark, root).collect()}
+    assert got == exp
+
+
+def test_telemetry_daily_stats_match_json_parser(spark, root):
+    valid = {(r.partition, r.offset) for r in telemetry.telemetry_topic_validate(spark, root).collect() if r.valid}
+    acc = {}
+    for p, o, m in _valid_messages(root):
+        if (p, o) not in valid:
+            continue
+        day = m["header"]["time"] // 86400000
+        for cid, c in m["channel"].items():
+            w = np.array(c["waveform_data"], dtype=float)
+            key = (m["header"]["plant_code"], m["header"]["set_code"], cid, day)
+            acc.setdefault(key, []).append((c.get("peak"), float(np.sqrt((w * w).mean()))))
+    got = {(r.plant_code, r.set_code, r.channel_id, r.day.toordinal() - 719163): r
+           for r in telemetry.telemetry_channel_daily_stats(spark, root).collect()}
+    assert set(got) == set(acc)
+    for key, vals in acc.items():
+        r = got[key]
+        peaks = [v for v, _ in vals if v is not None]
+        assert r.n_messages == len(vals)
+        assert (r.max_peak is None and not peaks) or abs(r.max_peak - max(peaks)) < 1e-3
+        assert abs(r.mean_rms - sum(x for _, x in vals) / len(vals)) < 1e-9
