@@ -108,3 +108,18 @@ def test_running_count_matches_arrival_order(spark, data_root):
     exp = exp.sort_values("reading_id").reset_index(drop=True)
     assert len(got) == len(exp)
     pd.testing.assert_series_equal(got.running_count, exp.running_count.astype("int64"), check_names=False)
+
+
+def test_processing_time_windows_on_stored_clock(spark):
+    rows = [(1, "k", "2", BASE, 1), (2, "k", "4", BASE + 1999, 2), (3, "k", "8", BASE + 2000, 3)]
+    name = "ptw"
+
+    def start(stream):
+        agg = st.processing_time_windows(stream, 2000, ["device_key"], [F.sum(F.col("value").cast("long")).alias("total")],
+                                         clock=F.col("event_ms"))
+        return (agg.writeStream.format("memory").queryName(name).outputMode("complete")
+                .option("checkpointLocation", work_dir(spark, name)).start())
+
+    feed_one_by_one(spark, rows, SCHEMA, start)
+    got = sorted((r.window_start - BASE, r.total) for r in spark.table(name).collect())
+    assert got == [(0, 6), (2000, 8)]
