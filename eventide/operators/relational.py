@@ -45,17 +45,26 @@ def replicate(df: DataFrame, n: int) -> DataFrame:
     return copies.repartitionById(n, F.col("task"))
 
 
-def rebalance(df: DataFrame, n: int | None = None, order_by: Sequence[str] | None = None) -> DataFrame:
+def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
     """Spread rows over ``n`` partitions whose sizes differ by at most one row.
 
-    Rows get a global rank (a prefix scan, no single-task step) and go to partition
-    ``rank mod n``. Plain ``repartition(n)`` is cheaper but only roughly even.
+    Each row's global position is its input partition's offset (a per-partition count, one
+    row per input partition, turned into a running total) plus its position inside the
+    partition (the low bits of ``monotonically_increasing_id``); the row goes to partition
+    ``position mod n``. One shuffle, and no order is imposed on the data. The input must be
+    deterministic (a table scan is), since the count and the rows are read in separate passes.
     """
-    from eventide.operators.scan import prefix_scan
-
     n = n or default_parallelism(df.sparkSession)
-    ranked = prefix_scan(df, list(order_by or df.columns[:1]), rank="_rank")
-    return ranked.repartitionById(n, F.pmod(F.col("_rank"), F.lit(n)).cast("int")).drop("_rank")
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    # One row per input partition: a size bound set by the input's split count.
+    placed = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        "_slot", F.pmod(F.col("_offset") + F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33), F.lit(n)).cast("int")
+    )
+    return placed.repartitionById(n, F.col("_slot")).drop("_pid", "_row", "_offset", "_slot")
 
 
 def first_n(df: DataFrame, order_by: Sequence[str], n: int, rank_col: str) -> DataFrame:

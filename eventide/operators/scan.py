@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.session import default_parallelism
 from eventide.sources.tables_io import materialize
 
 _INT64_MIN = -(2**63)
@@ -76,12 +75,15 @@ def prefix_scan(
     ``max_of`` maps an output column to a long source column: the output is the largest
     non-null source value among rows at or before this one (null before the first). ``rank``
     names a column receiving the row's 1-based position. ``order_by`` must give a total order
-    (rows tied on all columns get consecutive ranks in an arbitrary order).
+    (rows tied on all columns get consecutive ranks in an arbitrary order). ``buckets`` fixes
+    the number of ranges; by default it follows ``spark.sql.shuffle.partitions`` and AQE.
     """
     max_pairs = list((max_of or {}).items())
     bucket = "_scan_bucket"
-    n = buckets or default_parallelism(df.sparkSession)
-    ranged = df.repartitionByRange(n, *order_by).withColumn(bucket, F.spark_partition_id())
+    # Without an explicit count the range exchange uses the session's shuffle partitions and
+    # adaptive execution may merge adjacent small ranges; merged ranges stay in order.
+    ranged = df.repartitionByRange(buckets, *order_by) if buckets else df.repartitionByRange(*order_by)
+    ranged = ranged.withColumn(bucket, F.spark_partition_id())
 
     fields = list(ranged.schema.fields)
     fields += [T.StructField(f"_local_{out}", T.LongType(), True) for out, _ in max_pairs]
