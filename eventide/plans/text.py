@@ -28,12 +28,17 @@ def count_tokens(lines: DataFrame, tokens, out_col: str) -> DataFrame:
     return lines.select(F.explode(tokens).alias(out_col)).groupBy(out_col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def text_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Words and their counts, written to an output folder and read back."""
-    counts = count_tokens(_lines(spark, root), nonword_tokens(F.col("line")), "word")
+def word_counts(lines: DataFrame) -> DataFrame:
+    """Words of a ``line`` column and their counts, written to an output folder and read back."""
+    counts = count_tokens(lines, nonword_tokens(F.col("line")), "word")
     return materialize(counts, "text_word_count")
 
 
+def text_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Words and their counts over the text_lines table."""
+    return word_counts(_lines(spark, root))
+
+
 TEXT_WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (
   SELECT unnest(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+')) AS word FROM text_lines)
