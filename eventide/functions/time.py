@@ -54,3 +54,18 @@ def format_epoch_ms(ms, offset_ms: int = 8 * 3_600_000, with_millis: bool = True
     if with_millis:
         parts += [F.lit("."), F.lpad(F.pmod(in_day, F.lit(1000)).cast("string"), 3, "0")]
     return F.when(_col(ms).isNotNull(), F.concat(*parts))
+
+
+def ntz_epoch_ms(ts) -> Column:
+    """Epoch milliseconds of a TIMESTAMP_NTZ read as UTC wall time, truncated to the
+    millisecond. Built from the calendar day and the time of day, so it does not depend on
+    the session time zone (a cast to TIMESTAMP would)."""
+    t = _col(ts)
+    day_ms = F.unix_date(F.to_date(t)).cast("long") * F.lit(MS_PER_DAY)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        day_ms
+        + F.hour(t).cast("long") * F.lit(3_600_000)
+        + F.minute(t).cast("long") * F.lit(60_000)
+        + F.floor(seconds * F.lit(1000)).cast("long")
+    )
