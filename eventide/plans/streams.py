@@ -8,6 +8,8 @@ rest; the returned DataFrame reads what the sink holds at the end.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +47,29 @@ def _once(stream: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _without_idle_batches(spark: SparkSession):
+    """Start queries that skip watermark-only micro-batches.
+
+    The keyed-state jobs emit their rows in data batches; an idle batch would only evict
+    deduplication state one trigger earlier. A query copies the session settings when it
+    starts, so the setting is restored right after ``start()``.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _file_sink(df: DataFrame, out: str, checkpoint: str):
-    return (
-        df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(processingTime="1 second").start()
-    )
+    with _without_idle_batches(df.sparkSession):
+        return (
+            df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(processingTime="1 second").start()
+        )
 
 
 def replay_source(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
@@ -120,10 +140,11 @@ def checkpointed_running_count(spark: SparkSession, root: str, slices: int = 3)
 
     def start(stream):
         rows = _once(stream).filter(F.col("device_key").isNotNull())
-        return (
-            state.running_count(rows).writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start()
-        )
+        with _without_idle_batches(spark):
+            return (
+                state.running_count(rows).writeStream.foreachBatch(write_batch)
+                .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start()
+            )
 
     run_with_restart(replay, start)
     counts = spark.read.schema(state.RUNNING_COUNT_OUT).parquet(out)
