@@ -206,3 +206,64 @@ def speed_topic_to_keyed_table(spark: SparkSession, root: str, slices: int = 3)
 REPLAY_SOURCE_SQL = """
 SELECT *, row_number() OVER (ORDER BY ingest_ms, reading_id) AS arrival_rank FROM sensor_readings
 """
+
+
+MERGED_SCHEMA = "side int, id long, device_key string, payload string, event_ms long, ingest_ms long"
+
+
+def with_end_markers(merged: DataFrame) -> DataFrame:
+    """Add, per input (``side``), an end-of-input row right after its last arrival: reserved
+    key, far-future event time. It lifts that input's watermark once the input has ended."""
+    from eventide.streaming.event_time import END_KEY, END_MS
+
+    last = merged.groupBy("side").agg(F.max("ingest_ms").alias("ingest_ms"))
+    markers = last.select(
+        "side", F.lit(2**63 - 1).alias("id"), F.lit(END_KEY).alias("device_key"),
+        F.lit(None).cast("string").alias("payload"), F.lit(END_MS).alias("event_ms"), "ingest_ms",
+    )
+    return merged.unionByName(markers)
+
+
+def stream_window_join(spark: SparkSession, merged: DataFrame, delay_ms: int, size_ms: int,
+                       rows_per_slice: int, name: str = "window_join") -> DataFrame:
+    """Streamed window join of two inputs merged in arrival order (``side`` 0 and 1).
+
+    Both inputs are replayed together in arrival order ``(ingest_ms, side, id)`` with an end
+    marker after each input's last row, read as one stream with a declared schema and split
+    by side; left redeliveries are dropped (same id and window: keyed by the window, the
+    deduplication treats a row as late exactly when the join would, and its state is evicted
+    with the window); pairs are appended to a Parquet sink with a checkpoint, the query
+    is stopped and restarted midway. Spark checks lateness once per micro-batch, and with the
+    deduplication ahead of the join against the watermark of the batch before, so the
+    streamed pairs include every pair of the per-record rules (``sensor_site_window_join``)
+    and possibly some that those rules lose; larger batches lose fewer rows.
+    """
+    from eventide.streaming.event_time import without_marker
+
+    replay = Replay.stage(with_end_markers(merged), ["ingest_ms", "side", "id"], rows_per_slice,
+                          rank_col="_rank", name=name)
+    out, ckpt = work_dir(spark, f"{name}-out"), work_dir(spark, f"{name}-ckpt")
+    size = f"{size_ms} milliseconds"
+
+    def side(stream, s, prefix):
+        timed = (
+            stream.filter(F.col("side") == s).filter(F.col("event_ms").isNotNull())
+            .withColumn("_ts", F.timestamp_millis(F.col("event_ms")))
+            .withWatermark("_ts", f"{delay_ms} milliseconds")
+            .withColumn("window", F.window("_ts", size))
+        )
+        if s == 0:
+            timed = timed.dropDuplicates(["id", "window"])
+        return timed.select(
+            "device_key", "window",
+            *[F.col(c).alias(f"{prefix}{c}") for c in ("id", "payload", "event_ms")],
+        )
+
+    def start(stream):
+        pairs = side(stream, 0, "l_").join(side(stream, 1, "r_"), ["device_key", "window"], "inner")
+        pairs = pairs.select("device_key", F.unix_millis(F.col("window.start")).alias("window_start"),
+                             "l_id", "l_payload", "l_event_ms", "r_id", "r_payload", "r_event_ms")
+        return _file_sink(pairs, out, ckpt)
+
+    run_with_restart(replay, start, stop_after=max(1, len(replay.slices) // 2))
+    return without_marker(spark.read.parquet(out))

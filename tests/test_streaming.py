@@ -123,3 +123,21 @@ def test_processing_time_windows_on_stored_clock(spark):
     feed_one_by_one(spark, rows, SCHEMA, start)
     got = sorted((r.window_start - BASE, r.total) for r in spark.table(name).collect())
     assert got == [(0, 6), (2000, 8)]
+
+
+@pytest.mark.parametrize("delay", [5100, 5000])
+def test_streamed_window_join_job_with_restart(spark, delay):
+    from eventide.plans.streams import MERGED_SCHEMA, stream_window_join
+
+    lt = dict(zip(range(1, 7), T4))
+    left_arrival = {1: 2, 2: 3, 3: 5, 4: 6, 5: 7, 6: 8}
+    rows = [(0, i, KEYS[i - 1], str(i), BASE + lt[i], left_arrival[i]) for i in range(1, 7)]
+    rows.append((0, 2, "a", "2", BASE + lt[2], 3))  # a repeated delivery of left row 2
+    rows += [(1, 1, "a", "hangzhou", BASE + 59000, 1), (1, 2, "b", "beijing", BASE + 105000, 4)]
+    merged = spark.createDataFrame(rows, MERGED_SCHEMA)
+    pairs = [(r.l_payload, r.r_payload) for r in
+             stream_window_join(spark, merged, delay, 10000, rows_per_slice=1, name=f"join-job-{delay}").collect()]
+    everything = {("1", "hangzhou"), ("2", "hangzhou"), ("5", "beijing"), ("6", "beijing")}
+    per_record = everything if delay == 5100 else {("1", "hangzhou"), ("2", "hangzhou")}
+    assert len(pairs) == len(set(pairs))
+    assert per_record <= set(pairs) <= everything
