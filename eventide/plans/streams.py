@@ -267,3 +267,33 @@ def stream_window_join(spark: SparkSession, merged: DataFrame, delay_ms: int, si
 
     run_with_restart(replay, start, stop_after=max(1, len(replay.slices) // 2))
     return without_marker(spark.read.parquet(out))
+
+
+def stream_window_reduce(spark: SparkSession, readings: DataFrame, delay_ms: int, size_ms: int,
+                         rows_per_slice: int, name: str = "window_reduce") -> DataFrame:
+    """Streamed per-device window reduce over readings replayed in arrival order.
+
+    The readings (``reading_id, device_key, value, event_ms, ingest_ms``) get an end marker
+    after the last arrival, are read as a stream with a declared schema, reduced per device
+    and tumbling event-time window (copies count once), emitted once per window in append
+    mode to a Parquet sink, and the query is stopped and restarted midway. At one arrival per
+    micro-batch the windows are those of ``sensor_window_reduce``.
+    """
+    from eventide.streaming.event_time import END_KEY, END_MS, window_reduce_stream, without_marker
+
+    last = readings.agg(F.max("ingest_ms").alias("ingest_ms"))
+    marker = last.select(F.lit(2**63 - 1).alias("reading_id"), F.lit(END_KEY).alias("device_key"),
+                         F.lit(None).cast("string").alias("value"), F.lit(END_MS).alias("event_ms"), "ingest_ms")
+    replay = Replay.stage(readings.select(*marker.columns).unionByName(marker), ARRIVAL, rows_per_slice,
+                          rank_col="_rank", name=name)
+    out, ckpt = work_dir(spark, f"{name}-out"), work_dir(spark, f"{name}-ckpt")
+
+    def start(stream):
+        windows = window_reduce_stream(stream.drop("_rank"), delay_ms, size_ms)
+        return (
+            windows.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .outputMode("append").trigger(processingTime="1 second").start()
+        )
+
+    run_with_restart(replay, start, stop_after=max(1, len(replay.slices) // 2))
+    return without_marker(spark.read.parquet(out)).filter(F.col("device_key").isNotNull())

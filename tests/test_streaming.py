@@ -141,3 +141,17 @@ def test_streamed_window_join_job_with_restart(spark, delay):
     per_record = everything if delay == 5100 else {("1", "hangzhou"), ("2", "hangzhou")}
     assert len(pairs) == len(set(pairs))
     assert per_record <= set(pairs) <= everything
+
+
+@pytest.mark.parametrize("times,delay,expected", [
+    (T2, 5000, {("a", 50000): "[1,2]", ("a", 70000): "3", ("b", 110000): "5", ("a", 120000): "4"}),
+    (T3, 5000, {("a", 50000): "[1,2]", ("a", 70000): "3", ("a", 120000): "4"}),
+])
+def test_streamed_window_reduce_job_with_copies_and_restart(spark, times, delay, expected):
+    from eventide.plans.streams import stream_window_reduce
+
+    rows = [(i + 1, KEYS[i], str(i + 1), BASE + t, i + 1) for i, t in enumerate(times)]
+    rows.append((2, "a", "2", BASE + times[1], 2))  # a repeated delivery of row 2
+    readings = spark.createDataFrame(rows, SCHEMA)
+    out = stream_window_reduce(spark, readings, delay, 10000, rows_per_slice=1, name=f"reduce-job-{times[4]}")
+    assert {(r.device_key, r.window_start - BASE): r.reduced for r in out.collect()} == expected
