@@ -24,4 +24,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` under a fresh folder of the work root and return the table read back."""
     path = write_table(df, work_dir(df.sparkSession, name), partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
