@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -20,14 +19,28 @@ def mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(32))
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w) for w in words), np.uint64, len(words))
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text of ``words``, from its bytes and their places."""
+    start, letters = bytes_of(words)
+    with np.errstate(over="ignore"):
+        place = np.arange(start[-1]) - np.repeat(start[:-1], np.diff(start))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(letters * MIX + place.astype(np.uint64)))))
+        return mix(total[start[1:]] - total[start[:-1]])
+
+
+def bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text begins among the bytes of all, and those bytes plus 1."""
+    if words.offset:
+        words = pa.concat_arrays([words.slice(0, 0), words])
+    _, offsets, data = words.buffers()
+    start = np.frombuffer(offsets, np.int32)[: len(words) + 1].astype(np.int64) if len(words) else np.zeros(1, np.int64)
+    letters = np.frombuffer(data, np.uint8)[: start[-1]] if start[-1] else np.zeros(0, np.uint8)
+    return start, letters.astype(np.uint64) + np.uint64(1)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Words between runs of white space: the place of each word in the list of distinct words,
-    that list, and each text's first word (one more entry than texts). Null texts have none."""
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Words between runs of white space: the place of each word among the distinct words, those
+    words, and each text's first word (one more entry than texts). Null texts have none."""
     parts = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
     offsets = np.asarray(parts.offsets).astype(np.int64)
     flat = parts.values.slice(offsets[0], offsets[-1] - offsets[0])
@@ -37,7 +50,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
         offsets = np.concatenate(([0], np.cumsum(filled)))[offsets]
         flat = flat.filter(pa.array(filled))
     coded = flat.dictionary_encode()
-    return np.asarray(coded.indices), coded.dictionary.to_pylist(), offsets
+    return np.asarray(coded.indices), coded.dictionary, offsets
 
 
 def chunks(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
