@@ -129,4 +129,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are not held against a text."""
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
     near = (F.coalesce("char_distance", F.lit(0.0)) <= MOST_CHAR_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
-    return text_measures(docs, text_col).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & near)
+    # A filter on the verdict must not be pushed below the measures, where each would be worked out
+    # again for every word; Spark never moves one past a row number.
+    numbered = F.monotonically_increasing_id() >= 0
+    return text_measures(docs, text_col).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & near & numbered)
