@@ -79,6 +79,7 @@ class QualityModel:
             return
         rows, begin = indicators(one_array(sample["text"]))
         fit = np.arange(len(good)) % 4 != 0
+        fit |= len(np.unique(good[fit])) < 2
         text = np.repeat(np.arange(len(good)), np.diff(begin))
         counts = [1 + np.bincount(rows[fit[text] & (good[text] == k)], minlength=1 << BITS) for k in (0, 1)]
         self.ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())

@@ -57,6 +57,7 @@ class ToxicityModel:
         self.fitted = (0.0, -3.0)
         if len(np.unique(toxic)) == 2:
             fit = np.arange(len(toxic)) % 4 != 0
+            fit |= len(np.unique(toxic[fit])) < 2
             part = texts.filter(pa.array(fit))
             self.chain.fit(part, label_words(part, toxic[fit]))
             chance, (_, _, first) = self.chain.label(texts)

@@ -40,14 +40,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def _prior(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean and weight of the beta prior shared by the ``groups`` (pages, bad) of each ``by``, by
     the method of moments; groups that differ little make a heavy prior."""
-    rate = (F.col("bad") + 0.5) / (F.col("pages") + 1)
+    pages, bad = F.col("pages"), F.col("bad")
     total = groups.groupBy(*by).agg(
-        F.sum("pages").alias("pages"), F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("groups"),
-        F.sum(F.col("pages") * rate * rate).alias("squares"), F.sum(F.col("pages") * rate).alias("rates"),
+        F.sum(pages).alias("pages"), F.sum(bad).alias("bad"), F.count(F.lit(1)).alias("groups"),
+        F.sum(bad * bad / pages).alias("squares"), F.sum(pages * pages).alias("sizes"),
     )
-    mean = F.col("rates") / F.col("pages")
-    noise = mean * (1 - mean) * F.col("groups") / F.col("pages")
-    between = F.greatest(F.col("squares") / F.col("pages") - mean * mean - noise, F.lit(1e-6))
+    mean = F.col("bad") / pages
+    spread = F.col("squares") - pages * mean * mean - (F.col("groups") - 1) * mean * (1 - mean)
+    between = F.greatest(spread / F.greatest(pages - F.col("sizes") / pages, F.lit(1.0)), F.lit(1e-6))
     weight = F.greatest(F.lit(LEAST_PRIOR), F.least(F.lit(MOST_PRIOR), mean * (1 - mean) / between - 1))
     return total.withColumn("weight", F.when(F.col("groups") > 1, weight).otherwise(LEAST_PRIOR))
 
@@ -64,7 +64,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad")
     )
     hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
-    domains, suffixes = _prior(hosts, ["suffix", "domain"]), None
+    domains = _prior(hosts, ["suffix", "domain"])
     suffixes = _prior(domains.select("suffix", "pages", "bad"), ["suffix"])
     everything = _prior(suffixes.select("pages", "bad"), [])
 
