@@ -17,10 +17,15 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, each: int, most_chars:
     sample comes to the driver: each x labels x most_chars characters at most.
     """
     labels = labels.where("id is not null and label is not null")
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labels.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= each)
     totals = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_total"))
-    chosen = chosen.join(F.broadcast(totals), "label").select("id", "label", "_total")
+    # The smallest hashes are all below a bound that leaves about four times as many rows as
+    # wanted, so what is put in order stays small however many are labelled.
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 31))
+    near = labels.join(F.broadcast(totals), "label").withColumn("_hash", place).where(
+        F.col("_hash") * F.col("_total") <= 4 * each * (1 << 31)
+    )
+    by_hash = Window.partitionBy("label").orderBy("_hash", "id")
+    chosen = near.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= each).select("id", "label", "_total")
     rows = texts.where(F.length("text") <= most_chars).join(F.broadcast(chosen), "id")
     table = rows.select("id", "text", "label", "_total").toArrow().sort_by("id").combine_chunks()
     values, codes = np.unique(np.asarray(table["label"]), return_inverse=True)
