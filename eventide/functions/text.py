@@ -1,8 +1,8 @@
 """Tokenizers of the word-count jobs, as array expressions.
 
 Java's ``String.split`` drops trailing empty pieces and returns the whole text when nothing
-matches; Spark's ``split`` keeps every piece. The expressions below strip trailing delimiters
-first, which reproduces the Java results exactly:
+matches; Spark's ``split`` keeps every piece. The expressions below take trailing empty pieces
+away, which reproduces the Java results exactly:
 
 * an empty text gives one empty token,
 * a text made only of delimiters gives no token,
@@ -22,18 +22,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _java_split(text: Column, delimiter: str) -> Column:
-    stripped = F.regexp_replace(text, f"(?:{delimiter})+\\z", "")
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, delimiter, -1))
-    )
-
-
 def nonword_tokens_keep_leading(line, pattern: str = NON_WORD) -> Column:
     """Lower-cased line split on runs of non-word characters, Java ``split`` semantics."""
-    return _java_split(F.lower(_col(line)), pattern)
+    pieces = F.split(F.lower(_col(line)), pattern, -1)  # a run of delimiters at the end leaves one empty piece
+    return F.get(F.transform(F.array(pieces), lambda p: (
+        F.when((F.size(p) < 2) | (F.element_at(p, -1) != ""), p)
+        .when((F.size(p) == 2) & (F.get(p, F.lit(0)) == ""), F.slice(p, 1, 0))
+        .otherwise(F.slice(p, 1, F.size(p) - 1))
+    )), F.lit(0))
 
 
 def nonword_tokens(line, pattern: str = NON_WORD) -> Column:
@@ -46,4 +42,6 @@ def nonword_tokens(line, pattern: str = NON_WORD) -> Column:
 
 def space_tokens(line) -> Column:
     """Pieces between single spaces, case and punctuation kept, Java ``split(" ")`` semantics."""
-    return _java_split(_col(line), " ")
+    text = _col(line)
+    stripped = F.rtrim(text)
+    return F.when((text != "") & (stripped == ""), F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))

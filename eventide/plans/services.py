@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventide import tables
 from eventide.functions.time import utc_day
@@ -41,9 +43,10 @@ def reading_service_enrich(spark: SparkSession, root: str, client_factory=None)
     return out.select("reading_id", "device_key", "value", "result", "error")
 
 
-def parquet_store_writer(folder: str):
+def parquet_store_writer(folder: str, schema: StructType):
     """Writer factory for a folder-backed store: batch (p, b) becomes one Parquet file named
-    after it, so a retried batch replaces its own file."""
+    after it, so a retried batch replaces its own file. Every file has the types of ``schema``."""
+    columns = to_arrow_schema(schema)
 
     def make(pid: int):
         class FolderStore:
@@ -57,7 +60,7 @@ def parquet_store_writer(folder: str):
                 import pyarrow as pa
                 import pyarrow.parquet as pq
 
-                pq.write_table(pa.Table.from_pylist(rows), f"{self.root}/part-{p:05d}-{b:06d}.parquet",
+                pq.write_table(pa.Table.from_pylist(rows, columns), f"{self.root}/part-{p:05d}-{b:06d}.parquet",
                                filesystem=self.fs)
 
         return FolderStore()
@@ -72,18 +75,18 @@ def batched_retry_sink(spark: SparkSession, root: str, batch_rows: int = 5_000)
 
     store = work_dir(spark, "batched_retry_sink")
     cells = keyed_current_view(spark, root)
-    write_in_batches(cells, parquet_store_writer(store), batch_rows=batch_rows)
+    write_in_batches(cells, parquet_store_writer(store, cells.schema), batch_rows=batch_rows)
     return spark.read.schema(cells.schema).parquet(store)
 
 
-def console_sink(spark: SparkSession, root: str, rows: int = 20, slices: int = 2) -> DataFrame:
+def console_sink(spark: SparkSession, root: str, rows_per_slice: int = 100_000) -> DataFrame:
     """Readings per source task and UTC day of arrival, printed to the console after every
-    micro-batch by a streaming query over the replayed readings; returns the same figures as
+    micro-batch, every row of them, by a streaming query over the replayed readings; returns the same figures as
     a table."""
     from eventide.streaming.replay import Replay
 
     raw = tables.table(spark, root, "sensor_readings", "reading_id", "source_task", "ingest_ms")
-    replay = Replay.stage(raw, ["ingest_ms", "reading_id"], max(1, -(-raw.count() // slices)), name="console_sink")
+    replay = Replay.stage(raw, ["ingest_ms", "reading_id"], rows_per_slice, name="console_sink")
 
     def counts(df: DataFrame) -> DataFrame:
         return df.groupBy("source_task", utc_day(F.col("ingest_ms")).alias("day")).agg(
@@ -91,7 +94,7 @@ def console_sink(spark: SparkSession, root: str, rows: int = 20, slices: int = 2
         )
 
     q = (
-        counts(replay.stream()).writeStream.format("console").outputMode("complete").option("numRows", rows)
+        counts(replay.stream()).writeStream.format("console").outputMode("complete").option("numRows", 2**31 - 2)
         .option("truncate", False).option("checkpointLocation", work_dir(spark, "console_sink-ckpt"))
         .start()
     )

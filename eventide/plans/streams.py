@@ -24,16 +24,13 @@ from eventide.streaming import state
 from eventide.streaming.replay import Replay, run_with_restart
 
 ARRIVAL = ["ingest_ms", "reading_id"]
+ROWS_PER_SLICE = 100_000   # rows of one micro-batch, however large the table
 READING_COLS = ("reading_id", "source_task", "device_key", "value", "event_ms", "ingest_ms")
 
 
-def _slice_rows(df: DataFrame, slices: int) -> int:
-    return max(1, -(-df.count() // slices))
-
-
-def _reading_replay(spark: SparkSession, root: str, name: str, slices: int) -> Replay:
+def _reading_replay(spark: SparkSession, root: str, name: str, rows_per_slice: int) -> Replay:
     raw = tables.table(spark, root, "sensor_readings", *READING_COLS)
-    return Replay.stage(raw, ARRIVAL, _slice_rows(raw, slices), name=name)
+    return Replay.stage(raw, ARRIVAL, rows_per_slice, name=name)
 
 
 def _once(stream: DataFrame) -> DataFrame:
@@ -72,18 +69,18 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str):
         )
 
 
-def replay_source(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def replay_source(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Every reading row once as stored, with its arrival rank, delivered through a stream in
     arrival order and written to a sink across a stop and a restart."""
-    replay = _reading_replay(spark, root, "replay_source", slices)
+    replay = _reading_replay(spark, root, "replay_source", rows_per_slice)
     out, ckpt = work_dir(spark, "replay_source-out"), work_dir(spark, "replay_source-ckpt")
     run_with_restart(replay, lambda s: _file_sink(s, out, ckpt))
     return spark.read.schema(replay.schema).parquet(out).select(*READING_COLS, "arrival_rank")
 
 
-def running_key_count(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def running_key_count(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """After every reading, the running count of its device key, kept in streaming state."""
-    replay = _reading_replay(spark, root, "running_key_count", slices)
+    replay = _reading_replay(spark, root, "running_key_count", rows_per_slice)
     out, ckpt = work_dir(spark, "running_key_count-out"), work_dir(spark, "running_key_count-ckpt")
 
     def start(stream):
@@ -100,10 +97,10 @@ FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id
 """
 
 
-def count_window_average(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def count_window_average(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Per device, the truncated mean of every two valid integer readings, from state kept
     across micro-batches and a restart."""
-    replay = _reading_replay(spark, root, "count_window_average", slices)
+    replay = _reading_replay(spark, root, "count_window_average", rows_per_slice)
     out, ckpt = work_dir(spark, "count_window_average-out"), work_dir(spark, "count_window_average-ckpt")
 
     def start(stream):
@@ -126,13 +123,13 @@ SELECT device_key, pair_no, last_reading_id, CAST(trunc(total / 2) AS BIGINT) AS
 """
 
 
-def checkpointed_running_count(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def checkpointed_running_count(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Per device: readings and the last arrival, from a running-count stream that
     checkpoints every second and is stopped and restarted midway.
 
     Each micro-batch overwrites its own output folder, so a replayed batch leaves one copy.
     """
-    replay = _reading_replay(spark, root, "checkpointed_running_count", slices)
+    replay = _reading_replay(spark, root, "checkpointed_running_count", rows_per_slice)
     out, ckpt = work_dir(spark, "checkpointed_running_count-out"), work_dir(spark, "checkpointed_running_count-ckpt")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -160,7 +157,7 @@ GROUP BY device_key
 """
 
 
-def speed_topic_to_keyed_table(spark: SparkSession, root: str, slices: int = 3) -> DataFrame:
+def speed_topic_to_keyed_table(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The speed topic consumed as a stream from its earliest offsets and upserted into the
     keyed table; returns the table's current view of the written row keys.
 
@@ -170,7 +167,7 @@ def speed_topic_to_keyed_table(spark: SparkSession, root: str, slices: int = 3)
     and restarting resumes from the checkpoint. The view keeps each message once.
     """
     msgs = topic.read_topic_files(spark, f"{root.rstrip('/')}/speed_topic.parquet")
-    replay = Replay.stage(msgs, ["timestamp", "partition", "offset"], _slice_rows(msgs, slices),
+    replay = Replay.stage(msgs, ["timestamp", "partition", "offset"], rows_per_slice,
                           rank_col="_rank", name="speed_topic")
     base = work_dir(spark, "speed_topic_to_keyed_table")
     cells_dir, quarantine_dir, ckpt = f"{base}/cells", f"{base}/quarantine", f"{base}/checkpoint"

@@ -50,3 +50,9 @@ def read_text_folder(spark: SparkSession, folder: str, file_col: str = "file_nam
     return ranked.join(first, "_path").select(
         file_col, (F.col("_rank") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_lines(spark: SparkSession, folder: str, file_col: str = "file_name") -> DataFrame:
+    """The lines of a folder written by :func:`write_text_folder`, without numbers."""
+    rows = spark.read.schema(f"{LINE_SCHEMA}, {file_col} string").option("lineSep", "\n").text(folder)
+    return rows.select(F.col("value").alias("line"))

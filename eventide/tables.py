@@ -17,12 +17,15 @@ def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame
 
 
 def once_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per id. Repeated deliveries are exact copies, so any copy stands for the id.
+    """One row per id, which must be among the columns. Repeated deliveries are exact copies, so
+    distinct rows are distinct ids.
 
     Plans as a hash aggregate with a map-side partial step, so a reading delivered many times
     is collapsed before the shuffle.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} is not among the columns {df.columns}")
+    return df.distinct()
 
 
 def readings(spark: SparkSession, root: str, *columns: str, with_event_time: bool = False) -> DataFrame:
