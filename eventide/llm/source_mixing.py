@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BLOCK = 100_000        # characters in a block
 SLOTS = 1000           # slots after which the schedule repeats; weights are rounded to 1 in so many
 TEMPER = 0.5           # default weights: each source's share of the volume to this power
-BUCKET = 50_000        # documents of one source that are put in order together
+BUCKET = 2_000         # documents of one source that are put in order together
 
 
 def quotas(weights: Mapping[str, float], slots: int) -> dict[str, int]:
