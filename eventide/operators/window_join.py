@@ -31,12 +31,13 @@ def _side_watermark(running_max: Column, after_last: Column, delay_ms: int) -> C
 
 
 def merged_loss(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
-                key: str = "device_key", buckets: int | None = None) -> DataFrame:
+                key: str = "device_key", buckets: int | None = None, rank: str | None = None) -> DataFrame:
     """Merge two inputs in arrival order and flag rows lost to the join watermark.
 
     Both inputs have ``id, key, event_ms, ingest_ms, payload``. Arrival order is ingest time,
     then left before right, then id. Returns ``side`` (0 left, 1 right), the input columns,
-    ``window_start`` and ``lost``.
+    ``window_start`` and ``lost``, and with ``rank`` a column of that name holding the place in the
+    arrival order. Copies of a row get the same flag.
     """
     cols = ["id", key, "event_ms", "ingest_ms", "payload"]
     merged = left.select(*cols).withColumn("side", F.lit(0)).unionByName(
@@ -46,8 +47,10 @@ def merged_loss(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
         "r_ev", F.when(F.col("side") == 1, F.col("event_ms"))
     )
     arrival = F.struct("ingest_ms", "side", "id")
-    scanned = prefix_scan(merged, ["ingest_ms", "side", "id"], {"l_max": "l_ev", "r_max": "r_ev"},
-                          buckets=buckets)
+    # The tiebreak lets a large group of copies spread over several ranges.
+    merged = merged.withColumn("_tie", F.monotonically_increasing_id())
+    scanned = prefix_scan(merged, ["ingest_ms", "side", "id", "_tie"], {"l_max": "l_ev", "r_max": "r_ev"},
+                          rank=rank, buckets=buckets)
     # The last arrival of each input, read from the written scan: one scalar subquery.
     last = scanned.agg(F.struct(
         F.max(F.when(F.col("side") == 0, arrival)).alias("l"),
@@ -63,6 +66,7 @@ def merged_loss(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
         "side", *cols,
         start.alias("window_start"),
         (join_wm >= start + F.lit(size_ms)).alias("lost"),
+        *([rank] if rank else []),
     )
 
 

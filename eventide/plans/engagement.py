@@ -132,6 +132,16 @@ FROM feed_profiles f LEFT JOIN agg a USING (feed_id)
 """
 
 
+def _ratio_digits(over: str, under: str) -> list[Column]:
+    """Sort keys that order the fraction of two counts exactly, for counts below 2^31: its whole part
+    and two binary digits of 32 bits, where a double would round close fractions to equal ones."""
+    digits, rest = [f"{over} div {under}"], f"{over} % {under}"
+    for _ in range(2):
+        digits.append(f"shiftleft({rest}, 32) div {under}")
+        rest = f"shiftleft({rest}, 32) % {under}"
+    return [F.expr(digit) for digit in digits]
+
+
 def engagement_top_feeds(spark: SparkSession, root: str, n: int = 10, min_reveals: int = 50) -> DataFrame:
     """Per UTC day, the ``n`` feeds with the highest click-through ratio (reveals >= 50)."""
     acts = _clicks_and_reveals(spark, root, "feed_id")
@@ -139,7 +149,7 @@ def engagement_top_feeds(spark: SparkSession, root: str, n: int = 10, min_reveal
         F.count_if(F.col("kind") == "click").alias("clicks"),
         F.count_if(F.col("kind") == "reveal").alias("reveals"),
     ).filter(F.col("reveals") >= min_reveals).withColumn("ctr", F.col("clicks") / F.col("reveals"))
-    order = [F.col("ctr").desc(), F.col("clicks").desc(), F.col("feed_id").asc()]
+    order = [*[digit.desc() for digit in _ratio_digits("clicks", "reveals")], F.col("clicks").desc(), F.col("feed_id").asc()]
     return group_first_n(per, ["day"], order, n).select("day", "pos", "feed_id", "clicks", "reveals", "ctr")
 
 

@@ -17,15 +17,20 @@ SIZE_MS = 10_000
 JOIN_DELAY_MS = 5_100
 
 
+def as_sides(readings: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with the columns of an event-time join; rows without an event time are left out."""
+    left = readings.select(F.col("reading_id").alias("id"), "device_key", "event_ms", "ingest_ms",
+                           F.col("value").alias("payload"))
+    right = sites.select(F.col("site_event_id").alias("id"), "device_key", "event_ms", "ingest_ms",
+                         F.col("city").alias("payload"))
+    return left.where("event_ms IS NOT NULL"), right.where("event_ms IS NOT NULL")
+
+
 def _flagged(spark: SparkSession, root: str, delay_ms: int) -> DataFrame:
     r = tables.readings(spark, root, "reading_id", "device_key", "value", "event_ms", "ingest_ms",
                         with_event_time=True)
     s = tables.sites(spark, root, with_event_time=True)
-    left = r.select(F.col("reading_id").alias("id"), "device_key", "event_ms", "ingest_ms",
-                    F.col("value").alias("payload"))
-    right = s.select(F.col("site_event_id").alias("id"), "device_key", "event_ms", "ingest_ms",
-                     F.col("city").alias("payload"))
-    return wj.merged_loss(left, right, delay_ms, SIZE_MS)
+    return wj.merged_loss(*as_sides(r, s), delay_ms, SIZE_MS)
 
 
 def sensor_site_window_join(spark: SparkSession, root: str, delay_ms: int = JOIN_DELAY_MS) -> DataFrame:

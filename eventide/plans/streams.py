@@ -12,15 +12,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide import tables
+from eventide.functions.time import window_end
 from eventide.functions.values import strict_int
 from eventide.operators import keyed_table as kt
+from eventide.operators.scan import prefix_scan
+from eventide.operators.window_join import merged_loss
+from eventide.plans.event_time import DELAY_MS
 from eventide.plans.keyed import FAMILY, QUALIFIER, ROW_PREFIX
 from eventide.plans.keyed import SPEED_TOPIC_TO_KEYED_TABLE_SQL as SPEED_TOPIC_TO_KEYED_TABLE_SQL
+from eventide.plans.sensor_joins import JOIN_DELAY_MS, SIZE_MS, as_sides
 from eventide.session import work_dir
 from eventide.sources import topic
 from eventide.streaming import state
+from eventide.streaming.event_time import END_KEY, END_MS, window_reduce_stream, without_marker
 from eventide.streaming.replay import Replay, run_with_restart
 
 ARRIVAL = ["ingest_ms", "reading_id"]
@@ -97,6 +104,27 @@ FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id
 """
 
 
+def running_key_sum(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """After every reading with an integer value, the running sum of its device's values, kept in streaming state."""
+    replay = _reading_replay(spark, root, "running_key_sum", rows_per_slice)
+    out, ckpt = work_dir(spark, "running_key_sum-out"), work_dir(spark, "running_key_sum-ckpt")
+
+    def start(stream):
+        rows = _once(stream).withColumn("v", strict_int(F.col("value"))).where("device_key IS NOT NULL AND v IS NOT NULL")
+        return _file_sink(state.running_sum(rows), out, ckpt)
+
+    run_with_restart(replay, start)
+    return spark.read.schema(state.RUNNING_SUM_OUT).parquet(out).select("reading_id", "device_key", "running_sum")
+
+
+RUNNING_KEY_SUM_SQL = """
+SELECT reading_id, device_key,
+       CAST(sum(CAST(value AS BIGINT)) OVER (PARTITION BY device_key ORDER BY ingest_ms, reading_id) AS BIGINT) AS running_sum
+FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id)
+WHERE device_key IS NOT NULL AND regexp_full_match(value, '-?[0-9]{1,18}')
+"""
+
+
 def count_window_average(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Per device, the truncated mean of every two valid integer readings, from state kept
     across micro-batches and a restart."""
@@ -157,140 +185,148 @@ GROUP BY device_key
 """
 
 
-def speed_topic_to_keyed_table(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The speed topic consumed as a stream from its earliest offsets and upserted into the
-    keyed table; returns the table's current view of the written row keys.
+def topic_to_keyed_table(messages: DataFrame, folder: str) -> StreamingQuery:
+    """Start the upsert of a stream of messages in the broker's layout into the keyed table in ``folder``.
 
-    Per micro-batch (``foreachBatch``): messages with a null or non-UTF-8 value go to the
-    quarantine folder with their position; the others become cells, written with their
-    message identity to the batch's own folder, so replaying a batch rewrites the same folder
-    and restarting resumes from the checkpoint. The view keeps each message once.
+    Per micro-batch: messages with a null or non-UTF-8 value go to the quarantine folder with
+    their position; the others become cells, written with their message identity to the batch's
+    own folder, so repeating a batch rewrites the same folder. Started again with the same
+    ``folder``, the query resumes from its checkpoint there.
     """
-    msgs = topic.read_topic_files(spark, f"{root.rstrip('/')}/speed_topic.parquet")
-    replay = Replay.stage(msgs, ["timestamp", "partition", "offset"], rows_per_slice,
-                          rank_col="_rank", name="speed_topic")
-    base = work_dir(spark, "speed_topic_to_keyed_table")
-    cells_dir, quarantine_dir, ckpt = f"{base}/cells", f"{base}/quarantine", f"{base}/checkpoint"
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         decoded = topic.once_per_message(batch).withColumn("text", topic.utf8_text(F.col("value"))).persist()
         decoded.filter(F.col("text").isNull()).select(*topic.MESSAGE_ID).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/batch={batch_id}"
+            f"{folder}/quarantine/batch={batch_id}"
         )
         good = decoded.filter(F.col("text").isNotNull())
         cells = kt.cells_from_texts(good.select(*topic.MESSAGE_ID, "text", "timestamp"), F.col("text"),
                                     F.unix_millis(F.col("timestamp")), ROW_PREFIX, FAMILY, QUALIFIER,
                                     keep=topic.MESSAGE_ID)
-        cells.write.mode("overwrite").parquet(f"{cells_dir}/batch={batch_id}")
+        cells.write.mode("overwrite").parquet(f"{folder}/cells/batch={batch_id}")
         decoded.unpersist()
 
-    def start(stream):
-        return (
-            stream.writeStream.foreachBatch(upsert).option("checkpointLocation", ckpt)
-            .trigger(processingTime="1 second").start()
-        )
+    return (
+        messages.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(processingTime="1 second").start()
+    )
 
-    run_with_restart(replay, start)
+
+def keyed_table_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest value of every row key that :func:`topic_to_keyed_table` wrote; each message counts once."""
     written = spark.read.schema(
         "topic string, partition int, offset long, row_key string, family string, qualifier string, version long, value string"
-    ).parquet(cells_dir)
+    ).parquet(f"{folder}/cells")
     once = written.dropDuplicates(list(topic.MESSAGE_ID))
     return once.groupBy("row_key").agg(
         F.max(F.struct("version", "value")).alias("_v"), F.count(F.lit(1)).alias("n_writes")
     ).select("row_key", F.col("_v.value").alias("value"), F.col("_v.version").alias("version"), "n_writes")
 
 
+def speed_topic_to_keyed_table(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """The speed topic replayed from its earliest offsets and upserted into the keyed table;
+    returns the table's current view of the written row keys."""
+    msgs = topic.read_topic_files(spark, f"{root.rstrip('/')}/speed_topic.parquet")
+    replay = Replay.stage(msgs, ["timestamp", "partition", "offset"], rows_per_slice,
+                          rank_col="_rank", name="speed_topic")
+    folder = work_dir(spark, "speed_topic_to_keyed_table")
+    run_with_restart(replay, lambda stream: topic_to_keyed_table(stream, folder))
+    return keyed_table_view(spark, folder)
+
+
 REPLAY_SOURCE_SQL = """
 SELECT *, row_number() OVER (ORDER BY ingest_ms, reading_id) AS arrival_rank FROM sensor_readings
 """
 
 
-MERGED_SCHEMA = "side int, id long, device_key string, payload string, event_ms long, ingest_ms long"
+PAIRS = ("device_key string, window_start long, l_id long, l_payload string, l_event_ms long, "
+         "r_id long, r_payload string, r_event_ms long")
 
 
-def with_end_markers(merged: DataFrame) -> DataFrame:
-    """Add, per input (``side``), an end-of-input row right after its last arrival: reserved
-    key, far-future event time. It lifts that input's watermark once the input has ended."""
-    from eventide.streaming.event_time import END_KEY, END_MS
+def stream_window_join(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
+                       rows_per_slice: int = ROWS_PER_SLICE, name: str = "window_join") -> DataFrame:
+    """Streamed join of two replayed inputs on device and event-time window.
 
-    last = merged.groupBy("side").agg(F.max("ingest_ms").alias("ingest_ms"))
-    markers = last.select(
-        "side", F.lit(2**63 - 1).alias("id"), F.lit(END_KEY).alias("device_key"),
-        F.lit(None).cast("string").alias("payload"), F.lit(END_MS).alias("event_ms"), "ingest_ms",
-    )
-    return merged.unionByName(markers)
-
-
-def stream_window_join(spark: SparkSession, merged: DataFrame, delay_ms: int, size_ms: int,
-                       rows_per_slice: int, name: str = "window_join") -> DataFrame:
-    """Streamed window join of two inputs merged in arrival order (``side`` 0 and 1).
-
-    Both inputs are replayed together in arrival order ``(ingest_ms, side, id)`` with an end
-    marker after each input's last row, read as one stream with a declared schema and split
-    by side; left redeliveries are dropped (same id and window: keyed by the window, the
-    deduplication treats a row as late exactly when the join would, and its state is evicted
-    with the window); pairs are appended to a Parquet sink with a checkpoint, the query
-    is stopped and restarted midway. Spark checks lateness once per micro-batch, and with the
-    deduplication ahead of the join against the watermark of the batch before, so the
-    streamed pairs include every pair of the per-record rules (``sensor_site_window_join``)
-    and possibly some that those rules lose; larger batches lose fewer rows.
+    Both inputs (``id, device_key, event_ms, ingest_ms, payload``) arrive as one stream in arrival
+    order. Every row carries the flag whether the per-record watermark loses it, because a stream's
+    own watermark moves only between micro-batches: the query drops flagged rows itself, and its
+    watermark, which is never ahead of the per-record one, only clears state. So the pairs are the
+    same for every slice size. Repeated deliveries on the left count once. Pairs are appended to
+    a table; the query is stopped midway and resumes from its checkpoint.
     """
-    from eventide.streaming.event_time import without_marker
-
-    replay = Replay.stage(with_end_markers(merged), ["ingest_ms", "side", "id"], rows_per_slice,
-                          rank_col="_rank", name=name)
+    spark = left.sparkSession
+    flagged = merged_loss(left, right, delay_ms, size_ms, rank="_rank").drop("window_start")
+    replay = Replay.cut(flagged, rows_per_slice, "_rank", name)
     out, ckpt = work_dir(spark, f"{name}-out"), work_dir(spark, f"{name}-ckpt")
-    size = f"{size_ms} milliseconds"
 
-    def side(stream, s, prefix):
+    def side(stream, number, prefix):
         timed = (
-            stream.filter(F.col("side") == s).filter(F.col("event_ms").isNotNull())
+            stream.where((F.col("side") == number) & ~F.col("lost"))
             .withColumn("_ts", F.timestamp_millis(F.col("event_ms")))
             .withWatermark("_ts", f"{delay_ms} milliseconds")
-            .withColumn("window", F.window("_ts", size))
+            .withColumn("window", F.window("_ts", f"{size_ms} milliseconds"))
         )
-        if s == 0:
+        if number == 0:
             timed = timed.dropDuplicates(["id", "window"])
-        return timed.select(
-            "device_key", "window",
-            *[F.col(c).alias(f"{prefix}{c}") for c in ("id", "payload", "event_ms")],
+        return timed.where("device_key IS NOT NULL").select(
+            "device_key", "window", *[F.col(c).alias(f"{prefix}{c}") for c in ("id", "payload", "event_ms")],
         )
 
     def start(stream):
-        pairs = side(stream, 0, "l_").join(side(stream, 1, "r_"), ["device_key", "window"], "inner")
-        pairs = pairs.select("device_key", F.unix_millis(F.col("window.start")).alias("window_start"),
-                             "l_id", "l_payload", "l_event_ms", "r_id", "r_payload", "r_event_ms")
-        return _file_sink(pairs, out, ckpt)
+        pairs = side(stream, 0, "l_").join(side(stream, 1, "r_"), ["device_key", "window"])
+        return _file_sink(pairs.select(
+            "device_key", F.unix_millis(F.col("window.start")).alias("window_start"),
+            "l_id", "l_payload", "l_event_ms", "r_id", "r_payload", "r_event_ms",
+        ), out, ckpt)
 
     run_with_restart(replay, start, stop_after=max(1, len(replay.slices) // 2))
-    return without_marker(spark.read.parquet(out))
+    return spark.read.schema(PAIRS).parquet(out)
 
 
-def stream_window_reduce(spark: SparkSession, readings: DataFrame, delay_ms: int, size_ms: int,
-                         rows_per_slice: int, name: str = "window_reduce") -> DataFrame:
-    """Streamed per-device window reduce over readings replayed in arrival order.
+def sensor_site_window_stream(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Pairs of a kept reading and a kept site report with equal key and 10-second window, joined as streams."""
+    left, right = as_sides(tables.table(spark, root, "sensor_readings", *READING_COLS), tables.sites(spark, root))
+    pairs = stream_window_join(left, right, JOIN_DELAY_MS, SIZE_MS, rows_per_slice, "sensor_site_window")
+    return pairs.toDF("device_key", "window_start", "reading_id", "value", "reading_ms", "site_event_id", "city", "site_ms")
 
-    The readings (``reading_id, device_key, value, event_ms, ingest_ms``) get an end marker
-    after the last arrival, are read as a stream with a declared schema, reduced per device
-    and tumbling event-time window (copies count once), emitted once per window in append
-    mode to a Parquet sink, and the query is stopped and restarted midway. At one arrival per
-    micro-batch the windows are those of ``sensor_window_reduce``.
-    """
-    from eventide.streaming.event_time import END_KEY, END_MS, window_reduce_stream, without_marker
 
-    last = readings.agg(F.max("ingest_ms").alias("ingest_ms"))
-    marker = last.select(F.lit(2**63 - 1).alias("reading_id"), F.lit(END_KEY).alias("device_key"),
-                         F.lit(None).cast("string").alias("value"), F.lit(END_MS).alias("event_ms"), "ingest_ms")
-    replay = Replay.stage(readings.select(*marker.columns).unionByName(marker), ARRIVAL, rows_per_slice,
-                          rank_col="_rank", name=name)
+WINDOWS = "device_key string, window_start long, window_end long, n_rows long, values array<string>, reduced string"
+
+
+def stream_window_reduce(readings: DataFrame, delay_ms: int, size_ms: int,
+                         rows_per_slice: int = ROWS_PER_SLICE, name: str = "window_reduce") -> DataFrame:
+    """Streamed reduce of replayed readings per device and event-time window.
+
+    The readings (``reading_id, device_key, value, event_ms, ingest_ms``) arrive in arrival order,
+    flagged as in :func:`stream_window_join`, so the windows are the same for every slice size. An
+    end marker after the last arrival closes the windows still open. Copies count once. Each window
+    is appended to a table once, when the watermark passes its end; the query is stopped midway
+    and resumes from its checkpoint.
+    """
+    spark = readings.sparkSession
+    tied = readings.where("event_ms IS NOT NULL").withColumn("_tie", F.monotonically_increasing_id())
+    scanned = prefix_scan(tied, [*ARRIVAL, "_tie"], {"_max": "event_ms"}, rank="_rank")
+    lost = F.col("_max") - delay_ms >= window_end(F.col("event_ms"), size_ms)
+    columns = ["reading_id", "device_key", "value", "event_ms", "ingest_ms"]
+    flagged = scanned.select(*columns, "_rank", lost.alias("lost"))
+    marker = flagged.agg(F.max("ingest_ms").alias("ingest_ms"), (F.coalesce(F.max("_rank"), F.lit(0)) + 1).alias("_rank")).select(
+        F.lit(2**63 - 1).alias("reading_id"), F.lit(END_KEY).alias("device_key"), F.lit(None).cast("string").alias("value"),
+        F.lit(END_MS).alias("event_ms"), "ingest_ms", "_rank", F.lit(False).alias("lost"),
+    )
+    replay = Replay.cut(flagged.unionByName(marker), rows_per_slice, "_rank", name)
     out, ckpt = work_dir(spark, f"{name}-out"), work_dir(spark, f"{name}-ckpt")
 
     def start(stream):
-        windows = window_reduce_stream(stream.drop("_rank"), delay_ms, size_ms)
+        windows = window_reduce_stream(stream.where("NOT lost").select(columns), delay_ms, size_ms)
         return (
             windows.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
             .outputMode("append").trigger(processingTime="1 second").start()
         )
 
     run_with_restart(replay, start, stop_after=max(1, len(replay.slices) // 2))
-    return without_marker(spark.read.parquet(out)).filter(F.col("device_key").isNotNull())
+    return without_marker(spark.read.schema(WINDOWS).parquet(out)).where("device_key IS NOT NULL")
+
+
+def sensor_window_stream(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Per device and 10-second window, the readings a 5-second delay keeps, reduced as a stream."""
+    readings = tables.table(spark, root, "sensor_readings", *READING_COLS)
+    return stream_window_reduce(readings, DELAY_MS, SIZE_MS, rows_per_slice, "sensor_window")

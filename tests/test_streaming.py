@@ -1,12 +1,15 @@
 """Structured Streaming forms, fed one arrival per micro-batch, against the recorded cases."""
 
 import os
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.plans.streams import keyed_table_view, stream_window_join, stream_window_reduce, topic_to_keyed_table
 from eventide.session import work_dir
+from eventide.sources import topic
 from eventide.streaming import event_time as st
 from eventide.streaming import state
 from eventide.streaming.replay import Replay, run_with_restart
@@ -125,33 +128,49 @@ def test_processing_time_windows_on_stored_clock(spark):
     assert got == [(0, 6), (2000, 8)]
 
 
+@pytest.mark.parametrize("rows_per_slice", [1, 4])
 @pytest.mark.parametrize("delay", [5100, 5000])
-def test_streamed_window_join_job_with_restart(spark, delay):
-    from eventide.plans.streams import MERGED_SCHEMA, stream_window_join
-
-    lt = dict(zip(range(1, 7), T4))
-    left_arrival = {1: 2, 2: 3, 3: 5, 4: 6, 5: 7, 6: 8}
-    rows = [(0, i, KEYS[i - 1], str(i), BASE + lt[i], left_arrival[i]) for i in range(1, 7)]
-    rows.append((0, 2, "a", "2", BASE + lt[2], 3))  # a repeated delivery of left row 2
-    rows += [(1, 1, "a", "hangzhou", BASE + 59000, 1), (1, 2, "b", "beijing", BASE + 105000, 4)]
-    merged = spark.createDataFrame(rows, MERGED_SCHEMA)
-    pairs = [(r.l_payload, r.r_payload) for r in
-             stream_window_join(spark, merged, delay, 10000, rows_per_slice=1, name=f"join-job-{delay}").collect()]
-    everything = {("1", "hangzhou"), ("2", "hangzhou"), ("5", "beijing"), ("6", "beijing")}
-    per_record = everything if delay == 5100 else {("1", "hangzhou"), ("2", "hangzhou")}
-    assert len(pairs) == len(set(pairs))
-    assert per_record <= set(pairs) <= everything
-
-
+def test_streamed_window_join_loses_what_each_record_loses(spark, delay, rows_per_slice):
+    schema = "id long, device_key string, payload string, event_ms long, ingest_ms long"
+    arrival = {1: 2, 2: 3, 3: 5, 4: 6, 5: 7, 6: 8}
+    rows = [(i, KEYS[i - 1], str(i), BASE + T4[i - 1], arrival[i]) for i in range(1, 7)]
+    rows.append(rows[1])  # a repeated delivery
+    left = spark.createDataFrame(rows, schema)
+    right = spark.createDataFrame(
+        [(1, "a", "hangzhou", BASE + 59000, 1), (2, "b", "beijing", BASE + 105000, 4)], schema)
+    pairs = stream_window_join(left, right, delay, 10000, rows_per_slice, name=f"join-job-{delay}").collect()
+    expected = [("1", "hangzhou"), ("2", "hangzhou")] + [("5", "beijing"), ("6", "beijing")] * (delay == 5100)
+    assert sorted((r.l_payload, r.r_payload) for r in pairs) == expected
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 3])
 @pytest.mark.parametrize("times,delay,expected", [
     (T2, 5000, {("a", 50000): "[1,2]", ("a", 70000): "3", ("b", 110000): "5", ("a", 120000): "4"}),
     (T3, 5000, {("a", 50000): "[1,2]", ("a", 70000): "3", ("a", 120000): "4"}),
+    (T4, 5100, {("a", 50000): "[1,2]", ("a", 70000): "3", ("b", 100000): "[5,6]", ("a", 110000): "4"}),
 ])
-def test_streamed_window_reduce_job_with_copies_and_restart(spark, times, delay, expected):
-    from eventide.plans.streams import stream_window_reduce
-
+def test_streamed_window_reduce_keeps_what_each_record_keeps(spark, times, delay, expected, rows_per_slice):
     rows = [(i + 1, KEYS[i], str(i + 1), BASE + t, i + 1) for i, t in enumerate(times)]
-    rows.append((2, "a", "2", BASE + times[1], 2))  # a repeated delivery of row 2
-    readings = spark.createDataFrame(rows, SCHEMA)
-    out = stream_window_reduce(spark, readings, delay, 10000, rows_per_slice=1, name=f"reduce-job-{times[4]}")
-    assert {(r.device_key, r.window_start - BASE): r.reduced for r in out.collect()} == expected
+    rows.append(rows[1])  # a repeated delivery
+    out = stream_window_reduce(spark.createDataFrame(rows, SCHEMA), delay, 10000, rows_per_slice, f"reduce-job-{times[4]}")
+    assert sorted(((r.device_key, r.window_start - BASE), r.reduced) for r in out.collect()) == sorted(expected.items())
+
+
+def test_topic_stream_resumes_in_the_same_folder(spark):
+    source, folder = work_dir(spark, "topic-source"), work_dir(spark, "topic-table")
+
+    def arrive_and_run(rows):
+        messages = spark.createDataFrame(
+            [(None, text.encode(), "speed", 0, offset, datetime.fromtimestamp(offset), 0) for offset, text in rows],
+            topic.BROKER_SCHEMA)
+        messages.write.mode("append").parquet(source)
+        query = topic_to_keyed_table(topic.stream_topic_files(spark, source), folder)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    arrive_and_run([(1, "a"), (2, "b")])
+    arrive_and_run([(2, "b"), (3, "a")])  # the second message comes again
+    view = keyed_table_view(spark, folder).collect()
+    assert sum(r.n_writes for r in view) == 3
