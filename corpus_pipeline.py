@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.llm.graphs import one_row_each
 from eventide.llm.jobs import GOOD_FROM
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.packing import pack
@@ -30,8 +31,10 @@ def pass_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies; rows without an id stay."""
+    """Keep one document of each group of near copies, and one row of each id; rows without an id
+    stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
+    docs = one_row_each(docs, "doc_id", "text")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

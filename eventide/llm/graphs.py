@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
+from eventide.sources.tables_io import materialize
 
 HOT_SHARE = 1000
 
@@ -27,6 +28,17 @@ def join_split(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -
     return left.join(hot, on, "left_semi").join(few, on, how).unionByName(rest.join(right, on, how))
 
 
+def one_row_each(rows: DataFrame, key: str, first_by: str) -> DataFrame:
+    """``rows`` with one row for each value of ``key``: the one whose ``first_by`` sorts first, null
+    last. Rows without a key all stay. Only rows whose key repeats are grouped."""
+    again = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    again = materialize(again.select(key), "repeated-keys")  # its size is known when the joins are planned
+    order = F.struct(F.col(first_by).isNull(), F.col(first_by), F.xxhash64(*rows.columns))
+    repeated = rows.join(again, key, "left_semi").select(F.col(key).alias("_key"), F.struct(*rows.columns).alias("_row"), order.alias("_order"))
+    chosen = repeated.groupBy("_key").agg(F.min_by("_row", "_order").alias("_row")).select("_row.*")
+    return rows.join(again, key, "left_anti").select(rows.columns).unionByName(chosen)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (a, b): component is the smallest id reachable.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import whole_groups
-from eventide.llm.graphs import connected_components, join_split
+from eventide.llm.graphs import connected_components, join_split, one_row_each
 from eventide.llm.words import MIX, chunks, hash_words, mix, split_words
 from eventide.sources.tables_io import materialize
 
@@ -205,6 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    docs = one_row_each(docs, "id", "text")
     texts = docs.where("text is not null")
     sketched = materialize(
         texts.select("id", "text", F.md5("text").alias("digest"))

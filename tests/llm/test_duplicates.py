@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_near_duplicates
 from eventide.llm.embedding_duplicates import embedding_duplicates
 from eventide.llm.graphs import connected_components
 from eventide.llm.near_duplicates import near_duplicates, shingles, similar
@@ -62,6 +63,18 @@ def test_similarity_minds_order():
     assert not similar(a, a[:79])
 
 
+def test_repeated_ids_are_one_document(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, other), (2, other), (5, long), (5, long), (5, None), (3, "a " + other), (3, long), (9, None), (9, None), (None, long), (None, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, True), (2, 1, False), (3, 1, False), (5, 5, True), (9, 9, True)]
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 5, 9]
+    assert {r.doc_id: r.text for r in kept}[5] == long
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
