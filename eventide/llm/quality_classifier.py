@@ -74,7 +74,7 @@ class QualityModel:
 
     def __init__(self, sample: pa.Table):
         good = np.asarray(sample["label"]).astype(np.int64)
-        self.ratio, self.weights, self.fitted = np.zeros(1 << BITS), np.zeros((1 << BITS) + 1), (1.0, 0.0)
+        self.ratio, self.weights, self.fitted = np.zeros(1 << BITS), np.zeros((1 << BITS) + 1), np.array([1.0, 0.0])
         if len(np.unique(good)) < 2:
             return
         rows, begin = indicators(one_array(sample["text"]))
@@ -89,7 +89,7 @@ class QualityModel:
         self.weights = dual_descent(parts, values, 2.0 * good[fit] - 1, COST / (2 * share[good[fit]] + 1e-9))
         rest = ~fit if len(np.unique(good[~fit])) == 2 else fit
         margin = self._margins(rows, begin)
-        self.fitted = fit_sigmoid(margin[rest], good[rest], np.asarray(sample["weight"])[rest])
+        self.fitted = fit_sigmoid(margin[rest, None], good[rest], np.asarray(sample["weight"])[rest])
         self.ratio, self.weights = self.ratio.astype(np.float32), self.weights.astype(np.float32)
 
     def _scaled(self, rows: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ class QualityModel:
         return (total[begin[1:]] - total[begin[:-1]]) / length + self.weights[-1]
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self._margins(*indicators(texts)), self.fitted)
+        return sigmoid(self._margins(*indicators(texts))[:, None], self.fitted)
 
 
 def quality_score(

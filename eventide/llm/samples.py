@@ -38,20 +38,20 @@ def one_array(column: pa.ChunkedArray) -> pa.Array:
     return pa.concat_arrays([*column.chunks, pa.array([], column.type)])
 
 
-def fit_sigmoid(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """(a, b) such that 1 / (1 + exp(-(a x + b))) is the chance of y = 1, by Newton steps."""
-    centre, spread = x.mean(), x.std() + 1e-9
-    design = np.stack(((x - centre) / spread, np.ones(len(x))), axis=1)
+def fit_sigmoid(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights for the columns of ``x``, and last a bias, such that :func:`sigmoid` gives the chance
+    of y = 1; by Newton steps."""
+    centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    design = np.column_stack(((x - centre) / spread, np.ones(len(x))))
     weight = weight / weight.sum() * len(x)
-    at = np.zeros(2)
+    at = np.zeros(design.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(design @ at, -30, 30)))
         slope = design.T @ (weight * (y - chance)) - 0.1 * at
-        curve = (design * (weight * chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(2)
-        move = np.linalg.solve(curve, slope)
-        at = at + np.clip(move, -2, 2)
-    return float(at[0] / spread), float(at[1] - at[0] * centre / spread)
+        curve = (design * (weight * chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(len(at))
+        at = at + np.clip(np.linalg.solve(curve, slope), -2, 2)
+    return np.append(at[:-1] / spread, at[-1] - (at[:-1] * centre / spread).sum())
 
 
-def sigmoid(x: np.ndarray, fitted: tuple[float, float]) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(fitted[0] * x + fitted[1], -40, 40)))
+def sigmoid(x: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ fitted[:-1] + fitted[-1], -40, 40)))

@@ -29,9 +29,7 @@ def label_words(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     rows = WordFeatures(words).fixed[:, :-1]  # the last one is the shape
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     pairs = np.unique(text * len(words) + codes) if len(codes) else np.zeros(0, np.int64)
-    held = np.unique(((pairs // len(words))[:, None] << BITS) + rows[pairs % len(words)])
-    holder, row = held >> BITS, held & ((1 << BITS) - 1)
-    counts = [np.bincount(row[toxic[holder] == k], minlength=1 << BITS) for k in (0, 1)]
+    counts = [np.bincount(rows[(pairs % len(words))[toxic[pairs // len(words)] == k]].ravel(), minlength=1 << BITS) for k in (0, 1)]
     share = toxic.mean()
     both = counts[0] + counts[1] + 1e-9
     ratio = 2 * sum(n * np.log(np.maximum(n, 1) / (both * s)) for n, s in zip(counts, (1 - share, share)))
@@ -40,12 +38,18 @@ def label_words(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return (marked[rows].any(axis=1)[codes] & (toxic[text] == 1)).astype(np.int64)
 
 
-def _evidence(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Log of the combined evidence of the words in each text that may be toxic. Fainter ones
+def _evidence(chance: np.ndarray, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What speaks for each text being toxic: how many toxic words it is expected to hold, how many
+    different ones, and its length, all as logarithms. Words that are hardly likely to be toxic
     count for nothing, or they would add up in long texts."""
-    weight = np.where(chance >= FAINT, -np.log1p(-np.minimum(chance, 1 - 1e-6)), 0.0)
-    total = np.concatenate(([0.0], np.cumsum(weight)))
-    return np.log(np.maximum(total[first[1:]] - total[first[:-1]], 0) + 0.1)
+    some = np.flatnonzero(chance >= FAINT)
+    text = np.searchsorted(first, some, side="right") - 1
+    order = np.lexsort((-chance[some], codes[some], text))
+    some, text = some[order], text[order]
+    fresh = np.ones(len(some), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (codes[some][1:] != codes[some][:-1])
+    count = [np.bincount(text[part], chance[some[part]], len(first) - 1) for part in (slice(None), fresh)]
+    return np.log(np.column_stack((*(n + 0.1 for n in count), np.diff(first) + 10)))
 
 
 class ToxicityModel:
@@ -54,15 +58,15 @@ class ToxicityModel:
     def __init__(self, sample: pa.Table):
         texts, toxic = one_array(sample["text"]), np.asarray(sample["label"]).astype(np.int64)
         self.chain = Chain(2)
-        self.fitted = (0.0, -3.0)
+        self.fitted = np.array([0.0, 0.0, 0.0, -3.0])
         if len(np.unique(toxic)) == 2:
             fit = np.arange(len(toxic)) % 4 != 0
             fit |= len(np.unique(toxic[fit])) < 2
             part = texts.filter(pa.array(fit))
             self.chain.fit(part, label_words(part, toxic[fit]))
-            chance, (_, _, first) = self.chain.label(texts)
+            chance, (codes, _, first) = self.chain.label(texts)
             rest = ~fit if len(np.unique(toxic[~fit])) == 2 else fit
-            x = _evidence(chance[:, 1], first)
+            x = _evidence(chance[:, 1], codes, first)
             self.fitted = fit_sigmoid(x[rest], toxic[rest], np.asarray(sample["weight"])[rest])
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
@@ -78,7 +82,7 @@ class ToxicityModel:
                     end = start + len(word)
                     if chance[k, 1] >= 0.5:
                         spans[i].append({"start": start, "end": end, "chance": float(chance[k, 1])})
-        return sigmoid(_evidence(chance[:, 1], first), self.fitted), spans
+        return sigmoid(_evidence(chance[:, 1], codes, first), self.fitted), spans
 
 
 def toxicity(

@@ -38,11 +38,10 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.1"
     found = jobs.toxic_documents(spark, root).withColumnRenamed("predicted", "found")
     truth = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("truth"))
-    # In this table about one toxic document in three, among them all that are not English, has
-    # nothing in its text that tells it apart.
-    assert accuracy(found, truth) > 0.95
+    # Clean documents hold a toxic word now and then, so one alone must not decide.
+    assert accuracy(found, truth) > 0.98
     flagged = found.where("held_out and found = 1").join(truth, "doc_id").agg(F.avg("truth"), F.count("truth")).first()
-    assert flagged[0] > 0.95 and flagged[1] > 70
+    assert flagged[0] > 0.95 and flagged[1] > 120
 
 
 def test_quality_on_held_out_documents(spark, data_root):
