@@ -33,6 +33,12 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def read_vocabulary(name: str = VOCABULARY) -> str:
+    """The text of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to one of ``parts`` parts by the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
@@ -59,19 +65,19 @@ def quality_documents(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
-def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences of three permitted lengths."""
-    return pack(_table(spark, root, "documents"))
+def packed_documents(spark: SparkSession, root: str, vocabulary: str = VOCABULARY) -> DataFrame:
+    """Every document's place in training sequences of three permitted lengths, in tokens of
+    ``vocabulary``, a file in the folder that TOKENIZER_DIR names."""
+    docs = _table(spark, root, "documents")
+    return pack(docs, token_count(docs, read_vocabulary(vocabulary)))
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary: str = VOCABULARY) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the limit. ``vocabulary`` is a
     file in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), encoding="utf-8") as file:
-        text = file.read()
     docs = _table(spark, root, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    counted = docs.select("doc_id", size.alias("n_bytes"), token_count(docs, text).alias("n_tokens"))
+    counted = docs.select("doc_id", size.alias("n_bytes"), token_count(docs, read_vocabulary(vocabulary)).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > LONG_FROM)
 
 

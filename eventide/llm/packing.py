@@ -59,19 +59,14 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int], overhead: int = OVERHEAD
     return sequence, place, final[sequence] if held else final
 
 
-def word_count(text_col: str = "text") -> Column:
-    """Words between ASCII white space."""
-    return F.size(F.array_remove(F.split(F.translate(F.coalesce(text_col, F.lit("")), "\t\n\x0b\f\r", " " * 5), " "), ""))
-
-
 def pack(
-    docs: DataFrame, tokens: Column | None = None, id_col: str = "doc_id", lengths: Sequence[int] = LENGTHS,
+    docs: DataFrame, tokens: Column, id_col: str = "doc_id", lengths: Sequence[int] = LENGTHS,
 ) -> DataFrame:
     """One row for each piece of a document: (id_col, piece, start, end, sequence, place, length).
 
-    ``tokens`` is a document's length in tokens, by default the words of its column text. Documents
-    longer than the largest of ``lengths`` are cut in pieces of that length and a rest; start and
-    end are token places in the document, place is where the piece stands in its sequence, and
+    ``tokens`` is a document's length in tokens of the model to be trained. Documents longer than
+    the largest of ``lengths`` are cut in pieces of that length and a rest; start and end are token
+    places in the document, place is where the piece stands in its sequence, and
     length the permitted length of that sequence. Documents without tokens have one row without a
     sequence. Rows that repeat are packed as often as they come.
 
@@ -79,7 +74,7 @@ def pack(
     sources carries over to the sequences and nothing is shuffled.
     """
     most = max(lengths)
-    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(word_count() if tokens is None else tokens, F.lit(0)).cast("long").alias("n"))
+    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 40

@@ -25,6 +25,8 @@ COMMON_PIECES = (
 NUMBERS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No"))
 REMEMBERED = 1_000_000   # distinct pieces whose counts a worker keeps
 LONG = 100               # characters from which a piece is counted anew each time
+SHORT = 40               # bytes up to which looking through all pairs is faster than a heap
+NEVER = 1 << 32          # rank of a pair that does not merge
 
 
 def byte_letters() -> dict[str, int]:
@@ -64,13 +66,29 @@ class TokenCounter(dict):
         return cls(ranks, joined, [token["content"] for token in model["added_tokens"]])
 
     def __missing__(self, piece: str) -> int:
-        count = self.merge(piece.encode())
+        symbols = piece.encode()
+        count = self.merge_short(symbols) if len(symbols) <= SHORT else self.merge(symbols)
         if len(piece) < LONG:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = count
         return count
 
+    def merge_short(self, symbols: bytes) -> int:
+        """The same as merge, for few symbols."""
+        known, joined = self.ranks.get, self.joined
+        symbol = list(symbols)
+        ranks = [known(a << 20 | b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (least := min(ranks)) != NEVER:
+            i = ranks.index(least)
+            new = symbol[i] = joined[least]
+            del symbol[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = known(new << 20 | symbol[i + 1], NEVER)
+            if i:
+                ranks[i - 1] = known(symbol[i - 1] << 20 | new, NEVER)
+        return len(symbol)
+
     def merge(self, symbols: bytes) -> int:
         """Symbols left after merging: the lowest-rank adjacent pair goes first, of equal ones the
         leftmost. Symbols form a linked list; a heap holds the pairs, and a pair whose symbols

@@ -1,4 +1,5 @@
 import collections
+import json
 import os
 import random
 import re
@@ -7,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
+from eventide.llm.jobs import packed_documents
 from eventide.llm.packing import best_fit, pack
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources, quotas, schedule
@@ -74,6 +77,17 @@ def test_packing_places_every_token_once(spark):
     assert used / sum(parts[0][2] for parts in sequences.values()) > 0.97
 
 
+def test_sequences_are_filled_by_tokens(spark, tmp_path, monkeypatch):
+    # A made-up vocabulary without merges, so that every byte is a token.
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"merges": []}, "added_tokens": []}))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.createDataFrame([(1, "中" * 2000), (2, "two words"), (3, None)], "doc_id long, text string").coalesce(1)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for out in (packed_documents(spark, str(tmp_path)), pack_sequences(spark, docs, str(tmp_path))):
+        found = sorted((r.doc_id, r.start, r.end, r["length"]) for r in out.collect())
+        assert found == [(1, 0, 4096, 4096), (1, 4096, 6000, 2048), (2, 0, 9, 2048), (3, 0, 0, None)]
+
+
 def test_best_fit_takes_the_tightest_room():
     sequence, place, length = best_fit(np.array([60, 50, 4, 14]), (64,), 0)
     assert sequence.tolist() == [0, 1, 0, 1] and place.tolist() == [0, 0, 60, 50] and set(length) == {64}
