@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each read what the one before kept.
 
 Stages take (spark, docs, root), where root is the folder of the tables, and return a DataFrame;
-all but the last return the columns of documents. Each result is written and read again, so a
+all but the last return the columns of documents, and mixing adds those that give its order. Each result is written and read again, so a
 lost executor costs work of one stage at most.
 """
 
@@ -43,13 +43,13 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write documents in an order that gives each source its target share throughout."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mixed = mix_sources(docs).repartitionByRange(partitions, "mix_slot", "mix_place")
-    return mixed.sortWithinPartitions("mix_slot", "mix_place").select(docs.columns)
+    return mixed.sortWithinPartitions("mix_slot", "mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place documents in training sequences together with their neighbours in the mix,
-    by their tokens under the default vocabulary."""
-    return pack(docs, token_count(docs, read_vocabulary()))
+    by their tokens under the default vocabulary. Sequences are numbered along the mix."""
+    return pack(docs, token_count(docs, read_vocabulary()), order=("mix_slot", "mix_place"))
 
 
 STAGES = [

@@ -10,9 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.tables_io import materialize
+
 LENGTHS = (1024, 2048, 4096)
 OVERHEAD = 16        # what a sequence costs besides its length
-WINDOW = 200_000     # documents packed together
+WINDOW = 64          # longest sequences that the documents packed together would fill
 
 
 def best_fit(sizes: np.ndarray, lengths: Sequence[int], overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int], overhead: int = OVERHEAD
 
 
 def pack(
-    docs: DataFrame, tokens: Column, id_col: str = "doc_id", lengths: Sequence[int] = LENGTHS,
+    docs: DataFrame, tokens: Column, id_col: str = "doc_id", lengths: Sequence[int] = LENGTHS, order: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each piece of a document: (id_col, piece, start, end, sequence, place, length).
 
@@ -70,15 +72,22 @@ def pack(
     length the permitted length of that sequence. Documents without tokens have one row without a
     sequence. Rows that repeat are packed as often as they come.
 
-    Documents are packed with those of their partition, WINDOW at a time, so an order that mixes
-    sources carries over to the sequences and nothing is shuffled.
+    Documents are packed with their neighbours, as many as fill WINDOW sequences, and sequences are
+    numbered by where their longest piece stands among the documents. So an order that mixes
+    sources carries over: read by number, no document is further from its place than a window.
+    That order is the one of the columns ``order``; without them, documents keep the order they
+    have in their partition and nothing is shuffled.
     """
     most = max(lengths)
-    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"))
+    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"), *order)
+    if order:  # stored tables are not read back in order
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sized = materialize(sized, "document-lengths")  # else tokens are counted again to find the ranges
+        sized = sized.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("id", "n")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 40
-        for ids, n in _windows(batches):
+        for ids, n in _windows(batches, WINDOW * most):
             count = np.maximum(-(-n // most), 1)
             doc = np.repeat(np.arange(len(n)), count)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
@@ -86,7 +95,11 @@ def pack(
             end = np.minimum(start + most, n[doc])
             some = end > start
             sequence, place, length = (np.zeros(len(doc), np.int64) for _ in range(3))
-            sequence[some], place[some], length[some] = best_fit((end - start)[some], lengths)
+            into, place[some], length[some] = best_fit((end - start)[some], lengths)
+            longest = into[place[some] == 0]
+            number = np.empty(len(longest), np.int64)
+            number[longest] = np.arange(len(longest))
+            sequence[some] = number[into]
             columns = [ids.take(pa.array(doc)), pa.array(piece), pa.array(start), pa.array(end)]
             columns += [pa.array(x, mask=~some) for x in (sequence + base, place, length)]
             base += int(sequence.max(initial=0)) + 1
@@ -97,14 +110,24 @@ def pack(
     return sized.mapInArrow(packed, schema).withColumnRenamed("id", id_col)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _windows(batches: Iterator[pa.RecordBatch], volume: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Ids and tokens of neighbouring rows, cut after the row that makes up ``volume`` tokens; rows
+    without tokens count as one."""
     held: list[pa.RecordBatch] = []
+    missing = volume
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= WINDOW:
+        upto = np.cumsum(np.maximum(np.asarray(batch.column(1)), 1))
+        done = before = 0
+        while done < batch.num_rows:
+            end = int(np.searchsorted(upto, before + missing)) + 1
+            held.append(batch.slice(done, end - done))
+            if end > batch.num_rows:
+                missing -= int(upto[-1]) - before
+                break
             yield _joined(held)
-            held = []
-    if sum(b.num_rows for b in held):
+            held, missing = [], volume
+            done, before = end, int(upto[end - 1])
+    if held:
         yield _joined(held)
 
 

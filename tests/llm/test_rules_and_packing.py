@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import pack_sequences
 from eventide.llm.jobs import packed_documents
-from eventide.llm.packing import best_fit, pack
+from eventide.llm.packing import WINDOW, best_fit, pack
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources, quotas, schedule
 from eventide.llm.token_counts import TokenCounter, token_count
@@ -81,11 +81,28 @@ def test_sequences_are_filled_by_tokens(spark, tmp_path, monkeypatch):
     # A made-up vocabulary without merges, so that every byte is a token.
     (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"merges": []}, "added_tokens": []}))
     monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
-    docs = spark.createDataFrame([(1, "中" * 2000), (2, "two words"), (3, None)], "doc_id long, text string").coalesce(1)
+    rows = [(1, "中" * 2000, 0, 0), (2, "two words " * 400, 0, 6000), (3, None, 0, 10000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mix_slot long, mix_place long").coalesce(1)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for out in (packed_documents(spark, str(tmp_path)), pack_sequences(spark, docs, str(tmp_path))):
         found = sorted((r.doc_id, r.start, r.end, r["length"]) for r in out.collect())
-        assert found == [(1, 0, 4096, 4096), (1, 4096, 6000, 2048), (2, 0, 9, 2048), (3, 0, 0, None)]
+        assert found == [(1, 0, 4096, 4096), (1, 4096, 6000, 2048), (2, 0, 4000, 4096), (3, 0, 0, None)]
+
+
+def test_sequences_follow_the_mix(spark):
+    # One long document, then ten short ones with as many tokens, and so on; stored out of order.
+    sizes = ([900] + [90] * 10) * 1500
+    rows = [(i, n) for i, n in enumerate(sizes)]
+    random.Random(9).shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, n long")
+    out = pack(docs, F.col("n"), lengths=(1024,), order=("doc_id",)).orderBy("sequence", "place").collect()
+    assert sorted(r.doc_id for r in out) == list(range(len(sizes)))
+    size = np.array([r.end - r.start for r in out])
+    ahead = np.cumsum(np.where(size == 900, size, -size))
+    assert abs(ahead).max() < 0.25 * WINDOW * 1024
+    begins = np.cumsum([0, *sizes])
+    moved = np.cumsum(size) - size - begins[[r.doc_id for r in out]]
+    assert abs(moved).max() <= (WINDOW + 1) * 1024
 
 
 def test_best_fit_takes_the_tightest_room():
