@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.bpe_codec import decode, encode
 from eventide.llm.embedding_duplicates import embedding_duplicates
 from eventide.llm.languages import languages
 from eventide.llm.near_duplicates import near_duplicates
@@ -26,6 +27,7 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 LONG_FROM = 1024     # tokens that a document may have at most
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
@@ -115,3 +117,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs, out = _table(spark, root, "documents"), held_out(4, 2)
     found = languages(docs, docs.where(~out).select("doc_id", "lang"))
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "shares")
+
+
+def encoded_documents(spark: SparkSession, root: str, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
+    """Checksums of every document's token ids, and of the text that they decode to. ``vocabulary``
+    is a file in the folder that TOKENIZER_DIR names."""
+    text = read_vocabulary(vocabulary)
+    docs = _table(spark, root, "documents")
+    encoded = docs.select("doc_id", encode(docs, text).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", decode(spark, F.col("ids"), text).alias("decoded"))
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
