@@ -30,6 +30,18 @@ COMPOSED = "\u0250"    # below it, characters keep their class in every version
 RUNS = re.compile(r"[^ \t\n\r]+")
 
 
+def letters_of_bytes() -> Iterator[str]:
+    """The vocabulary's letter for each byte: printable Latin-1 characters stand for themselves,
+    the others for code points from 256 on."""
+    free = 256
+    for b in range(256):
+        if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE:
+            yield chr(b)
+        else:
+            yield chr(free)
+            free += 1
+
+
 class Codec(dict):
     """Maps a run of characters without white space to its token ids, packed as little-endian
     unsigned 32-bit integers; they are worked out when first asked for."""
@@ -47,7 +59,7 @@ class Codec(dict):
         self.clean, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         splits = parts["pre_tokenizer"]["pretokenizers"]
         self.cut_composed = regex.compile(splits[0]["pattern"]["Regex"]).findall
-        self.letters = {b: text for b, text in enumerate(self.letters_of_bytes())}
+        self.letters = {b: text for b, text in enumerate(letters_of_bytes())}
         self.words: dict[str, bytes] = {}
         self.special = {token["content"]: array("I", [token["id"]]).tobytes() for token in parts["added_tokens"]}
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})")
@@ -83,17 +95,6 @@ class Codec(dict):
             self.offsets.append(self.offsets[-1] + len(texts.get(i, "")))
         self.texts = "".join(texts.get(i, "") for i in range(size))
 
-    def letters_of_bytes(self) -> Iterator[str]:
-        """The vocabulary's letter for each byte: printable Latin-1 characters stand for themselves,
-        the others for code points from 256 on."""
-        free = 256
-        for b in range(256):
-            if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE:
-                yield chr(b)
-            else:
-                yield chr(free)
-                free += 1
-
     def split(self, run: str) -> Iterator[str]:
         """The words of a run, lower-cased and in the vocabulary's letters. The library does it where
         characters may combine."""

@@ -19,6 +19,7 @@ from eventide.llm.packing import pack
 from eventide.llm.quality_classifier import quality_score
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources
+from eventide.llm.token_alignment import token_alignment
 from eventide.llm.token_counts import token_count
 from eventide.llm.toxicity import toxicity
 from eventide.llm.url_filters import judge_urls
@@ -28,6 +29,7 @@ GOOD_FROM = 0.3
 LONG_FROM = 1024     # tokens that a document may have at most
 VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
@@ -130,3 +132,11 @@ def encoded_documents(spark: SparkSession, root: str, vocabulary: str = WORD_VOC
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, root: str, vocabulary: str = VOCABULARY, model: str = PIECE_MODEL) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document. Both are files in the folder that
+    TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], model), "rb") as file:
+        pieces = file.read()
+    return token_alignment(_table(spark, root, "documents"), read_vocabulary(vocabulary), pieces)
