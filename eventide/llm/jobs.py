@@ -16,6 +16,7 @@ from eventide.llm.embedding_duplicates import embedding_duplicates
 from eventide.llm.languages import languages
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.packing import pack
+from eventide.llm.prefix_trees import as_sequences, prefix_tree
 from eventide.llm.quality_classifier import quality_score
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources
@@ -140,3 +141,8 @@ def aligned_documents(spark: SparkSession, root: str, vocabulary: str = VOCABULA
     with open(os.path.join(os.environ["TOKENIZER_DIR"], model), "rb") as file:
         pieces = file.read()
     return token_alignment(_table(spark, root, "documents"), read_vocabulary(vocabulary), pieces)
+
+
+def conversation_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The tree of all beginnings that conversations share, with the bytes that sharing them saves."""
+    return prefix_tree(as_sequences(_table(spark, root, "conversations")))
