@@ -15,14 +15,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED = 500_000   # distinct runs without white space whose tokens a worker keeps
+REMEMBERED = 250_000   # distinct runs without white space whose tokens a worker keeps
 LONG = 100             # characters from which a run is encoded anew each time
-CHECKED = 2_000_000    # pairs of tokens whose compatibility a worker keeps
+CHECKED = 500_000      # pairs of tokens whose compatibility a worker keeps
+ROWS = 200             # texts decoded together
 NEVER = 1 << 62        # rank of two tokens that do not merge
 ENDING = 0x1000        # added to a letter that ends a word
 COMPOSED = "\u0250"    # below it, characters keep their class in every version of Unicode and never combine
@@ -87,13 +89,7 @@ class Codec(dict):
             pair = ids[left], ids[right]
             whole = ids[left.removesuffix(suffix) + right]
             self.ranks[pair], self.halves[whole], self.made[whole] = rank, pair, rank
-        self.compatible: dict[tuple[int, int], bool] = {}
-
-        texts = {**{i: token for token, i in ids.items()}, **{t["id"]: t["content"] for t in parts["added_tokens"]}}
-        self.texts, self.offsets = "", array("I", [0])
-        for i in range(size):
-            self.offsets.append(self.offsets[-1] + len(texts.get(i, "")))
-        self.texts = "".join(texts.get(i, "") for i in range(size))
+        self.compatible: dict[int, bool] = {}
 
     def split(self, run: str) -> Iterator[str]:
         """The words of a run, lower-cased and in the vocabulary's letters. The library does it where
@@ -132,11 +128,12 @@ class Codec(dict):
 
     def fit(self, left: int, right: int) -> bool:
         """What :meth:`stay_apart` says, looked up where it is known."""
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is None:
             if len(self.compatible) >= CHECKED:
                 self.compatible.clear()
-            known = self.compatible[left, right] = self.stay_apart(left, right)
+            known = self.compatible[pair] = self.stay_apart(left, right)
         return known
 
     def encode_word(self, word: str) -> list[int]:
@@ -198,9 +195,29 @@ class Codec(dict):
         return b"".join(self.special[part] if i % 2 else b"".join(map(self.__getitem__, RUNS.findall(part)))
                         for i, part in enumerate(parts))
 
-    def decode(self, packed: bytes) -> str:
-        texts, offsets = self.texts, self.offsets
-        return " ".join([texts[offsets[i]:offsets[i + 1]] for i in memoryview(packed).cast("I")])
+
+class TokenTexts:
+    """The texts of all tokens one after the other, each with a space behind it, and where each begins."""
+
+    def __init__(self, vocabulary: str):
+        parts = json.loads(vocabulary)
+        texts = {i: token for token, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+        texts = [f"{texts.get(i, '')} ".encode() for i in range(1 + max(texts))]
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, texts)])
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """Texts of packed ids, without nulls."""
+        bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 4
+        data = packed.buffers()[2] or b""
+        ids = np.frombuffer(data, np.uint32, bounds[-1] - bounds[0], 4 * bounds[0]) if bounds[-1] > bounds[0] else np.empty(0, np.uint32)
+        ends = (bounds - bounds[0])[1:]
+        length = (self.offsets[1:] - self.offsets[:-1])[ids]
+        length[ends[np.diff(bounds) > 0] - 1] -= 1   # no space behind the last token
+        stops = np.cumsum(length)
+        at = np.repeat(self.offsets[ids] - (stops - length), length) + np.arange(stops[-1] if len(stops) else 0)
+        offsets = np.append(0, np.append(0, stops)[ends]).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(packed), [None, pa.py_buffer(offsets), pa.py_buffer(self.text[at])])
 
 
 @lru_cache(maxsize=2)
@@ -209,6 +226,11 @@ def load_codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def load_texts(vocabulary: str) -> TokenTexts:
+    return TokenTexts(vocabulary)
+
+
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Column:
     """A column of ``docs``: the token ids of its text, packed as little-endian unsigned 32-bit integers.
 
@@ -229,13 +251,14 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Column:
 
 def decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     """The text of packed token ids, as :func:`encode` gives them: tokens with their marks, one
-    space between two. Null stays null, and an id that the vocabulary lacks gives an empty token."""
+    space between two. Null and empty ids give an empty text; every id must be one of the vocabulary's."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = load_codec(shared.value)
+        texts = load_texts(shared.value)
         for batch in batches:
-            yield pa.array([None if x is None else codec.decode(x) for x in batch.to_pylist()], pa.string())
+            parts = [texts.decode(batch.slice(i, ROWS)) for i in range(0, len(batch), ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return unpacked(ids)

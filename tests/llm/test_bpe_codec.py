@@ -3,11 +3,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.bpe_codec import decode, encode, load_codec
+from eventide.llm.bpe_codec import decode, encode, load_codec, load_texts
 from eventide.llm.jobs import WORD_VOCABULARY, encoded_documents, read_vocabulary
 
 
@@ -21,6 +22,10 @@ def expected(library, text):
     return np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)
 
 
+def decoded(packed):
+    return load_texts(read_vocabulary(WORD_VOCABULARY)).decode(pa.array(packed, pa.binary())).to_pylist()
+
+
 def test_matches_the_library_on_odd_texts(library):
     codec, rng = load_codec(read_vocabulary(WORD_VOCABULARY)), random.Random(5)
     # Made-up texts: special strings, combining marks, control characters, long runs, few letters.
@@ -30,7 +35,9 @@ def test_matches_the_library_on_odd_texts(library):
     texts += ["".join(chr(rng.randint(1, 0xD7FF)) for _ in range(30)) for _ in range(500)]
     for text in texts:
         ids = codec.encode(text)
-        assert (ids, codec.decode(ids)) == expected(library, text), text[:60]
+        assert (ids, decoded([ids])[0]) == expected(library, text), text[:60]
+    packed = list(map(codec.encode, texts))
+    assert decoded(packed) == [expected(library, text)[1] for text in texts]
 
 
 def test_every_pair_of_neighbours_is_judged_like_a_merge(library):
@@ -60,4 +67,4 @@ def test_nulls_and_empty_tables(spark):
     rows = packed.select("id", "packed", decode(spark, F.col("packed"), vocabulary).alias("back")).collect()
     assert [(r.packed == b"", r.back) for r in rows] == [(True, ""), (True, ""), (False, "a</w> b</w>")]
     assert packed.limit(0).count() == 0
-    assert spark.range(1).select(decode(spark, F.lit(None).cast("binary"), vocabulary)).first()[0] is None
+    assert spark.range(1).select(decode(spark, F.lit(None).cast("binary"), vocabulary)).first()[0] == ""
