@@ -32,18 +32,18 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-def _ratio(clicks: Column, reveals: Column) -> Column:
+def ratio(clicks: Column, reveals: Column) -> Column:
     return F.when(reveals == 0, F.lit(0.0)).otherwise(clicks.cast("double") / reveals)
 
 
-def _clicks_and_reveals(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+def clicks_and_reveals(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     acts = tables.actions(spark, root, "action_id", "action", "action_ms", *cols)
     return acts.filter(F.col("kind").isin("click", "reveal"))
 
 
 def engagement_features(spark: SparkSession, root: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
     """Per feed: clicks, impressions and ratio over all time and the last 2 and 4 hours."""
-    acts = _clicks_and_reveals(spark, root, "feed_id").filter(F.col("action_ms") < as_of_ms)
+    acts = clicks_and_reveals(spark, root, "feed_id").filter(F.col("action_ms") < as_of_ms)
     aggs = []
     for tag, since in (("", None), ("2h_", as_of_ms - 2 * HOUR_MS), ("4h_", as_of_ms - 4 * HOUR_MS)):
         within = F.lit(True) if since is None else F.col("action_ms") >= since
@@ -51,7 +51,7 @@ def engagement_features(spark: SparkSession, root: str, as_of_ms: int = AS_OF_MS
         aggs.append(F.count_if(within & (F.col("kind") == "reveal")).alias(f"rt_f_{tag}reveal"))
     out = acts.groupBy("feed_id").agg(*aggs)
     for tag in ("", "2h_", "4h_"):
-        out = out.withColumn(f"rt_f_{tag}rpt", _ratio(F.col(f"rt_f_{tag}click"), F.col(f"rt_f_{tag}reveal")))
+        out = out.withColumn(f"rt_f_{tag}rpt", ratio(F.col(f"rt_f_{tag}click"), F.col(f"rt_f_{tag}reveal")))
     return out.select("feed_id", *FEED_FIELDS)
 
 
@@ -77,14 +77,14 @@ ENGAGEMENT_FEATURES_SQL = _features_sql(
 
 def user_engagement_features(spark: SparkSession, root: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
     """Per user: clicks, impressions and their ratio before the as-of time."""
-    acts = _clicks_and_reveals(spark, root, "user_id").filter(
+    acts = clicks_and_reveals(spark, root, "user_id").filter(
         (F.col("action_ms") < as_of_ms) & F.col("user_id").isNotNull()
     )
     out = acts.groupBy("user_id").agg(
         F.count_if(F.col("kind") == "click").alias("rt_u_click"),
         F.count_if(F.col("kind") == "reveal").alias("rt_u_reveal"),
     )
-    return out.withColumn("rt_u_rpt", _ratio(F.col("rt_u_click"), F.col("rt_u_reveal")))
+    return out.withColumn("rt_u_rpt", ratio(F.col("rt_u_click"), F.col("rt_u_reveal")))
 
 
 USER_ENGAGEMENT_FEATURES_SQL = _features_sql("user_id", "rt_u_", [("", None)])
@@ -144,7 +144,7 @@ def _ratio_digits(over: str, under: str) -> list[Column]:
 
 def engagement_top_feeds(spark: SparkSession, root: str, n: int = 10, min_reveals: int = 50) -> DataFrame:
     """Per UTC day, the ``n`` feeds with the highest click-through ratio (reveals >= 50)."""
-    acts = _clicks_and_reveals(spark, root, "feed_id")
+    acts = clicks_and_reveals(spark, root, "feed_id")
     per = acts.groupBy(utc_day(F.col("action_ms")).alias("day"), "feed_id").agg(
         F.count_if(F.col("kind") == "click").alias("clicks"),
         F.count_if(F.col("kind") == "reveal").alias("reveals"),
