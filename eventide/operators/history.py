@@ -18,10 +18,12 @@ BUCKET_MS = 300_000   # five minutes
 
 
 def looking_back(rows: DataFrame, keys: Sequence[str], ms: str, found: Mapping[str, tuple[Callable[[Column], Column], Column]],
-                 with_same_time: bool, bucket_ms: int = BUCKET_MS) -> DataFrame:
+                 with_same_time: bool, ties: Sequence[str] = (), bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add a column for each entry of ``found``: the sum (``F.sum``) or maximum (``F.max``) of an
     expression over the rows with equal ``keys`` and an earlier ``ms``, or also an equal one
-    ``with_same_time``. A sum over nothing is 0, a maximum null. Rows with a null key or time are left out.
+    ``with_same_time``. Where ``ties`` put rows of one time in a total order, "earlier" follows it, and
+    ``with_same_time`` adds only the row itself. A sum over nothing is 0, a maximum null. Rows with a null
+    key or time are left out.
     """
     bucket = "_bucket"
     named = {f"_{name}": column for name, (_, column) in found.items()}
@@ -30,7 +32,9 @@ def looking_back(rows: DataFrame, keys: Sequence[str], ms: str, found: Mapping[s
         there = there & F.col(column).isNotNull()
     rows = rows.where(there).withColumns({bucket: floor_div(F.col(ms), bucket_ms), **named})
 
-    by_time = Window.partitionBy(*keys, bucket).orderBy(ms).rangeBetween(Window.unboundedPreceding, 0 if with_same_time else -1)
+    by_time = Window.partitionBy(*keys, bucket).orderBy(ms, *ties)
+    until = Window.unboundedPreceding, 0 if with_same_time else -1
+    by_time = by_time.rowsBetween(*until) if ties else by_time.rangeBetween(*until)
     within = rows.withColumns({f"_{name}_within": fold(F.col(f"_{name}")).over(by_time) for name, (fold, _) in found.items()})
     totals = rows.groupBy(*keys, bucket).agg(*[fold(f"_{name}").alias(f"_{name}") for name, (fold, _) in found.items()])
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.operators import keyed_table as kt
+from eventide.operators.history import looking_back
 from eventide.sources import topic
 from eventide.sources.tables_io import materialize
 from eventide.session import default_parallelism
@@ -120,6 +121,25 @@ SELECT row_key, family, qualifier, version, value FROM (
 """
 
 
+def keyed_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that the topic wrote to a cell, with the message that wrote it and the number of
+    newer versions of that cell. Versions are counted along time, so one cell may hold most of the topic."""
+    valid = decoded_messages(spark, root).where("valid")
+    written = kt.cells_from_texts(valid, F.col("value_text"), F.col("ts_ms"), ROW_PREFIX, FAMILY, QUALIFIER, keep=topic.MESSAGE_ID)
+    versions = written.select("row_key", "version", (-F.col("version")).alias("_age")).distinct()
+    ranked = looking_back(versions, ["row_key"], "_age", {"n_newer": (F.sum, F.lit(1).cast("long"))}, False)
+    return written.join(ranked, ["row_key", "version"]).select(*topic.MESSAGE_ID, "row_key", "version", "value", "n_newer")
+
+
+KEYED_TABLE_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", epoch_ms(timestamp) AS version, try(decode(value)) AS value
+           FROM speed_topic WHERE value IS NOT NULL)
+SELECT topic, partition, "offset", 'lastSpeed' || value AS row_key, version, value,
+       dense_rank() OVER (PARTITION BY value ORDER BY version DESC) - 1 AS n_newer
+FROM m WHERE value IS NOT NULL
+"""
+
+
 def speed_topic_current(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the topic-to-table pipeline: per written row key, its value, newest
     version and number of distinct messages that wrote it."""

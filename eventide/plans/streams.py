@@ -114,12 +114,12 @@ def running_key_sum(spark: SparkSession, root: str, rows_per_slice: int = ROWS_P
         return _file_sink(state.running_sum(rows), out, ckpt)
 
     run_with_restart(replay, start)
-    return spark.read.schema(state.RUNNING_SUM_OUT).parquet(out).select("reading_id", "device_key", "running_sum")
+    return spark.read.schema(state.RUNNING_SUM_OUT).parquet(out).select("reading_id", "device_key", "v", "running_total")
 
 
 RUNNING_KEY_SUM_SQL = """
-SELECT reading_id, device_key,
-       CAST(sum(CAST(value AS BIGINT)) OVER (PARTITION BY device_key ORDER BY ingest_ms, reading_id) AS BIGINT) AS running_sum
+SELECT reading_id, device_key, CAST(value AS BIGINT) AS v,
+       CAST(sum(CAST(value AS BIGINT)) OVER (PARTITION BY device_key ORDER BY ingest_ms, reading_id) AS DECIMAL(38, 0)) AS running_total
 FROM (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id)
 WHERE device_key IS NOT NULL AND regexp_full_match(value, '-?[0-9]{1,18}')
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -27,6 +28,8 @@ def norm(v):
         return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dict):

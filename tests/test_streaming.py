@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.plans import streams
 from eventide.plans.streams import keyed_table_view, stream_window_join, stream_window_reduce, topic_to_keyed_table
 from eventide.session import work_dir
 from eventide.sources import topic
@@ -174,3 +175,18 @@ def test_topic_stream_resumes_in_the_same_folder(spark):
     arrive_and_run([(2, "b"), (3, "a")])  # the second message comes again
     view = keyed_table_view(spark, folder).collect()
     assert sum(r.n_writes for r in view) == 3
+
+
+def test_running_sum_stays_exact_beyond_64_bits_and_a_restart(spark, tmp_path):
+    rows = [(i, 0, "ab"[i % 3 == 0], str((-1) ** (i % 7 == 0) * (10**18 - 1 - i)), None, 1000 + i // 2) for i in range(60)]
+    rows += rows[5:9] + [(60, 0, None, "1", 5, 1), (61, 0, "a", "x", 5, 1)]
+    spark.createDataFrame(rows, "reading_id long, source_task int, device_key string, value string, event_ms long, ingest_ms long") \
+        .write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    totals, want = {"a": 0, "b": 0}, {}
+    for reading_id, _, key, value, _, _ in rows[:60]:
+        totals[key] += int(value)
+        want[reading_id] = (key, int(value), totals[key])
+    found = streams.running_key_sum(spark, str(tmp_path), rows_per_slice=11)
+    assert dict(found.dtypes)["running_total"] == "decimal(38,0)"
+    assert {r.reading_id: (r.device_key, r.v, int(r.running_total)) for r in found.collect()} == want
+    assert max(totals.values()) > 2**63
