@@ -2,12 +2,12 @@
 
 Several minimum hashes of a text's shingles, kept in the order in which the shingles stand in
 the text, make one key; texts that agree in content and order share keys. Texts sharing a key
-are compared in full by a banded alignment of their shingles, and linked at a similarity of 0.8.
+are compared in full by a banded alignment of their words, and linked if 0.8 of the longer one's
+words stand in the other in the same order.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +21,11 @@ from eventide.llm.words import MIX, chunks, hash_words, mix, split_words
 from eventide.sources.tables_io import materialize
 
 WORDS = 5          # words in a shingle
-SIMILARITY = 0.8   # shared shingles in order, over all shingles of both texts
-SKETCHES = 12      # keys for each text
-MINIMA = 3         # shingles in a key: two texts at 0.8 miss every key once in 5,000 pairs
+SIMILARITY = 0.8   # words shared in order, over the words of the longer text
+SKETCHES = 20      # keys for each text
+MINIMA = 2         # shingles in a key: with every tenth word changed, a pair misses every key once in 50
 BLOCK = 500_000    # shingles of one bucket that a task holds from either side
-PLACE = np.uint64((1 << 24) - 1)
+PLACE = np.uint64((1 << 32) - 1)   # more than a column of texts can hold
 NONE = ~np.uint64(0)
 
 
@@ -77,7 +77,6 @@ def sketch(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
         return keys
     start = begin[:-1][full]
     place = (np.arange(begin[-1]) - np.repeat(start, np.diff(begin)[full])).astype(np.uint64)
-    place = np.minimum(place, PLACE - np.uint64(1))
     for j in range(SKETCHES):
         seed = np.array([j + 1], np.uint64) * MIX
         order = (mix(hashes + seed) & ~PLACE) | place
@@ -115,29 +114,32 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             done += len(texts)
 
 
-def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> bool:
-    """Whether the longest run of shared shingles in the same order, gaps allowed, makes up
-    `threshold` of all shingles of `a` and `b`. Each side has no hash twice. Only matches within
-    the band of places that this many differences can reach are aligned."""
-    need = threshold / (1 + threshold) * (len(a) + len(b)) - 1e-9
-    shared, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(shared) < need:
-        return False
-    order = np.argsort(i)
-    i, j = i[order], j[order]
-    j = j[np.abs(i - j) <= len(a) + len(b) - 2 * need + 1]
-    if (np.diff(j) > 0).all():
-        return len(j) >= need
-    tails: list[int] = []
-    for x in j.tolist():  # longest increasing run of places
-        k = bisect_left(tails, x)
-        tails[k : k + 1] = [x]
-    return len(tails) >= need
-
-
-def link_bucket(ids: np.ndarray, sides: np.ndarray, hashes: np.ndarray, begin: np.ndarray) -> list[tuple[int, int]]:
+def similar(a: list[int], b: list[int], threshold: float = SIMILARITY) -> bool:
+    """Whether the longest run of words that both texts have in the same order, gaps allowed, makes up
+    ``threshold`` of the longer text. Only words whose places lie within the band that this many
+    differences can reach are aligned.
+
+    One bit for each place in ``a``; a bit is cleared where the run grows by one, a word of ``b`` at a time.
+    """
+    need = threshold * max(len(a), len(b)) - 1e-9
+    band = int(max(len(a), len(b)) - need) + 1
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    whole, near = (1 << len(a)) - 1, (1 << 2 * band + 1) - 1
+    open_places = whole
+    for j, word in enumerate(b):
+        match = places.get(word, 0) & (near << j - band if j > band else near >> band - j)
+        if match:
+            match &= open_places
+            open_places = (open_places + match | open_places - match) & whole
+    return len(a) - open_places.bit_count() >= need
+
+
+def link_bucket(ids: np.ndarray, sides: np.ndarray, words: np.ndarray, begin: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the similar texts of one bucket: enough to join them, at most one fewer
-    than texts. With two sides, only pairs across them are compared."""
+    than texts. With two sides, only pairs across them are compared. Texts are aligned only if they
+    have enough words in common in any order."""
     n = len(ids)
     root = list(range(n))
 
@@ -149,6 +151,7 @@ def link_bucket(ids: np.ndarray, sides: np.ndarray, hashes: np.ndarray, begin: n
 
     length = np.diff(begin)
     text = np.repeat(np.arange(n), length)
+    hashes = _label(words.copy(), text)
     order = np.argsort(hashes, kind="stable")
     fresh = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
     group = np.empty(len(hashes), np.int64)
@@ -165,12 +168,12 @@ def link_bucket(ids: np.ndarray, sides: np.ndarray, hashes: np.ndarray, begin: n
             continue
         into = np.arange(size.sum()) + np.repeat(start[own] - np.concatenate(([0], np.cumsum(size)[:-1])), size)
         shared = np.bincount(holders[into], minlength=n)[y + 1 :]
-        close = shared >= SIMILARITY / (1 + SIMILARITY) * (length[y] + length[y + 1 :]) - 1e-9
+        close = shared >= SIMILARITY * np.maximum(length[y], length[y + 1 :]) - 1e-9
         if two:
             close &= sides[y + 1 :] != sides[y]
         for x in (np.flatnonzero(close) + y + 1).tolist():
             a, b = find(x), find(y)
-            if a != b and similar(hashes[begin[y] : begin[y + 1]], hashes[begin[x] : begin[x + 1]]):
+            if a != b and similar(words[begin[y] : begin[y + 1]].tolist(), words[begin[x] : begin[x + 1]].tolist()):
                 root[max(a, b)] = min(a, b)
                 links.append((int(ids[y]), int(ids[x])))
     return links
@@ -181,11 +184,12 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     for table, groups in whole_groups(batches):
         ids, sides = np.asarray(table["id"]), np.asarray(table["side"])
-        hashes, begin = shingles(pa.concat_arrays(table["text"].chunks))
+        codes, distinct, begin = split_words(pa.concat_arrays(table["text"].chunks))
+        words = hash_words(distinct)[codes]
         links: list[tuple[int, int]] = []
         for a, b in groups:
             if b - a > 1:
-                part = hashes[begin[a] : begin[b]]
+                part = words[begin[a] : begin[b]]
                 links += link_bucket(ids[a:b], sides[a:b], part, begin[a : b + 1] - begin[a])
         yield pa.RecordBatch.from_pydict({"a": [x for x, _ in links], "b": [x for _, x in links]}, schema)
 

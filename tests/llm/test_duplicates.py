@@ -1,12 +1,12 @@
+import collections
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from corpus_pipeline import drop_near_duplicates
 from eventide.llm.embedding_duplicates import embedding_duplicates
 from eventide.llm.graphs import connected_components
-from eventide.llm.near_duplicates import near_duplicates, shingles, similar
+from eventide.llm.near_duplicates import near_duplicates, similar
 
 
 def classes(links, ids):
@@ -21,6 +21,16 @@ def classes(links, ids):
     return root
 
 
+def share_in_order(a, b):
+    """Words that two lists have in the same order, over those of the longer; row by row."""
+    codes = {w: i for i, w in enumerate({*a, *b})}
+    other = np.array([codes[w] for w in b])
+    best = np.zeros(len(b) + 1, int)
+    for word in a:
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (other == codes[word])))
+    return best[-1] / max(len(a), len(b))
+
+
 def test_components_match_plain_merging(spark):
     rng = random.Random(3)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(400 + i, 401 + i) for i in range(40)]
@@ -44,23 +54,48 @@ def test_near_duplicates_match_all_pairs(spark):
     texts += [texts[0], texts[0], None, None, "", "", "one two", "one two", "one  two", "x " * 300, "x " * 290]
     rows = [(1000 - i, t, i) for i, t in enumerate(texts)]
     found = {r.doc_id: r for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, kept int")).collect()}
-    hashes, begin = shingles(pa.array(texts, pa.string()))
-    parts = [hashes[a:b] for a, b in zip(begin, begin[1:])]
+    parts = [(t or "").split() for t in texts]
     links = [
         (rows[i][0], rows[j][0]) for i in range(len(texts)) for j in range(i)
-        if texts[i] is not None and (texts[i] == texts[j] or (len(parts[i]) and len(parts[j]) and similar(parts[i], parts[j])))
+        if texts[i] is not None and (texts[i] == texts[j] or (len(parts[i]) and len(parts[j]) and share_in_order(parts[i], parts[j]) >= 0.8))
     ]
     wanted = classes(links, [r[0] for r in rows])
     assert {i: r.class_id for i, r in found.items()} == wanted
     assert all(r.kept == (r.class_id == i) for i, r in found.items())
 
 
-def test_similarity_minds_order():
-    a = np.arange(1, 101, dtype=np.uint64)
-    assert similar(a, a)
-    assert similar(a, np.delete(a, [5, 50]))
-    assert not similar(a, np.concatenate((a[50:], a[:50])))
-    assert not similar(a, a[:79])
+def test_near_copies_among_documents_are_found(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    words = {r.doc_id: r.text.split() for r in docs.collect() if r.text}
+    counts = {i: collections.Counter(w) for i, w in words.items()}
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    near, ids = [], sorted((i for i in words if len(words[i]) >= 20), key=lambda i: len(words[i]))
+    for k, i in enumerate(ids):
+        for j in ids[k + 1:]:
+            if len(words[i]) < 0.9 * len(words[j]):
+                break
+            if words[i] != words[j] and sum((counts[i] & counts[j]).values()) >= 0.9 * len(words[j]) and share_in_order(words[i], words[j]) >= 0.9:
+                near.append((i, j))
+    assert len(near) > 50
+    assert sum(found[i] == found[j] for i, j in near) >= 0.9 * len(near)
+
+    members = collections.defaultdict(list)
+    for i, c in found.items():
+        members[c].append(i)
+    for group in members.values():
+        for i in group if len(group) > 1 else []:
+            assert any(words.get(i) == words.get(j) or share_in_order(words[i], words[j]) >= 0.8 for j in group if j != i)
+
+
+def test_similarity_matches_a_plain_alignment():
+    rng = random.Random(8)
+    for _ in range(400):
+        a = [rng.randrange(rng.choice((3, 40))) for _ in range(rng.randint(1, 60))]
+        b = [x for x in a if rng.random() > 0.12]
+        for _ in range(rng.randint(0, 6)):
+            b.insert(rng.randint(0, len(b)), rng.randrange(40))
+        assert not b or similar(a, b) == (share_in_order(a, b) >= 0.8)
+    assert not similar([*range(100)], [*range(50, 100), *range(50)])
 
 
 def test_repeated_ids_are_one_document(spark):
