@@ -33,7 +33,9 @@ def one_row_each(rows: DataFrame, key: str, first_by: str) -> DataFrame:
     last. Rows without a key all stay. Only rows whose key repeats are grouped."""
     again = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     again = materialize(again.select(key), "repeated-keys")  # its size is known when the joins are planned
-    order = F.struct(F.col(first_by).isNull(), F.col(first_by), F.xxhash64(*rows.columns))
+    # Maps cannot be hashed as they are.
+    hashed = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in rows.dtypes]
+    order = F.struct(F.col(first_by).isNull(), F.col(first_by), F.xxhash64(*hashed))
     repeated = rows.join(again, key, "left_semi").select(F.col(key).alias("_key"), F.struct(*rows.columns).alias("_row"), order.alias("_order"))
     chosen = repeated.groupBy("_key").agg(F.min_by("_row", "_order").alias("_row")).select("_row.*")
     return rows.join(again, key, "left_anti").select(rows.columns).unionByName(chosen)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.bpe_codec import decode, encode
 from eventide.llm.embedding_duplicates import embedding_duplicates
+from eventide.llm.encodings import token_lengths
 from eventide.llm.languages import languages
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.packing import pack
@@ -74,7 +75,7 @@ def packed_documents(spark: SparkSession, root: str, vocabulary: str = VOCABULAR
     """Every document's place in training sequences of three permitted lengths, in tokens of
     ``vocabulary``, a file in the folder that TOKENIZER_DIR names."""
     docs = _table(spark, root, "documents")
-    return pack(docs, token_count(docs, read_vocabulary(vocabulary)))
+    return pack(docs, token_lengths(docs, read_vocabulary(vocabulary)))
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary: str = VOCABULARY) -> DataFrame:

@@ -79,10 +79,11 @@ def pack(
     have in their partition and nothing is shuffled.
     """
     most = max(lengths)
-    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"), *order)
+    sized = docs.select(F.col(id_col).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("n"), *[F.col(c).alias(f"order_{i}") for i, c in enumerate(order)])
     if order:  # stored tables are not read back in order
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sized = materialize(sized, "document-lengths")  # else tokens are counted again to find the ranges
+        order = sized.columns[2:]
         sized = sized.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("id", "n")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

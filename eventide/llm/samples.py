@@ -22,7 +22,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, each: int, most_chars:
     # wanted, so what is put in order stays small however many are labelled.
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 31))
     near = labels.join(F.broadcast(totals), "label").withColumn("_hash", place).where(
-        F.col("_hash") * F.col("_total") <= 4 * each * (1 << 31)
+        F.col("_hash") <= F.lit(4 * each * (1 << 31)) / F.col("_total")
     )
     by_hash = Window.partitionBy("label").orderBy("_hash", "id")
     chosen = near.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= each).select("id", "label", "_total")

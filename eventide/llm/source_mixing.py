@@ -64,9 +64,10 @@ def mix_sources(
     """
     size = F.greatest(F.length(text_col), F.lit(1)) if size is None else size
     name = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null"))
-    order = F.xxhash64(id_col)
-    rows = docs.drop("mix_slot", "mix_place").withColumns(
-        {"_source": name, "_size": F.coalesce(size, F.lit(1)).cast("long"), "_order": order}
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_place")]
+    rows = docs.select(
+        F.struct(*kept).alias("row"), name.alias("_source"), F.coalesce(size, F.lit(1)).cast("long").alias("_size"),
+        F.xxhash64(id_col).alias("_order"),
     )
     volumes = {r[0]: r for r in rows.groupBy("_source").agg(F.sum("_size"), F.count(F.lit(1))).collect()}
     if not volumes:
@@ -87,11 +88,9 @@ def mix_sources(
     starts = rows.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum")).select(
         "_source", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")
     )
-    earlier = Window.partitionBy("_source", "_bucket").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_source", "_bucket").orderBy("_order", F.col("row")[id_col]).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_start") + F.coalesce(F.sum("_size").over(earlier), F.lit(0))
     rows = rows.join(starts, ["_source", "_bucket"]).withColumn("mix_place", start)
     number = F.expr(f"mix_place div {block}")
     slot = F.expr("_number div size(_slots)") * period + F.get("_slots", F.expr("cast(_number % size(_slots) as int)"))
-    return rows.withColumn("_number", number).withColumn("mix_slot", slot).drop(
-        "_source", "_size", "_order", "_buckets", "_slots", "_bucket", "_start", "_number"
-    )
+    return rows.withColumn("_number", number).select("row.*", slot.alias("mix_slot"), "mix_place")

@@ -11,7 +11,6 @@ then carry the pair's count back to the documents.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventide.llm.batches import whole_groups
-from eventide.llm.bpe_codec import letters_of_bytes
+from eventide.llm.encodings import load_encoding
 from eventide.sources.tables_io import materialize
 
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_DOCS = 1 << 13         # documents of a block at most
 MOST_TIMES = (1 << 10) - 1   # occurrences of a link that one number holds; more take several
 BLOCK_LINKS = 3_000_000      # distinct links from which a block is full
@@ -43,15 +41,9 @@ class Aligner:
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         import sentencepiece
-        import tiktoken
-
-        byte_of = {letter: b for b, letter in enumerate(letters_of_bytes())}
-        ids = json.loads(byte_vocabulary)["model"]["vocab"]
-        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in ids.items()}
-        self.a = tiktoken.Encoding("aligned", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.a_size = np.zeros(1 + max(ids.values()), np.int64)
-        for token, i in ranks.items():
-            self.a_size[i] = len(token)
+
+        self.a = load_encoding(byte_vocabulary)
+        self.a_size = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.max_token_value + 1)], np.int64)
 
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.b_bytes = [

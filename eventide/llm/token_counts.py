@@ -9,24 +9,21 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 # How such a tokenizer cuts text before merging: contractions; words, numbers and other signs, each
-# with one leading space; white space.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The same for Python's faster patterns, which take other numbers than decimal digits for letters;
-# texts with such numbers, or with characters beyond the basic plane, go the slower way.
+# with one leading space; white space. Python's patterns take other numbers than decimal digits for
+# letters and do not know the newest characters; texts with such characters, or with characters
+# beyond the basic plane, are cut by the library.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-COMMON_PIECES = (
+PIECES = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w{SPACES}]|_)+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
-NUMBERS = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No"))
+RARE = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No", "Cn"))
 REMEMBERED = 1_000_000   # distinct pieces whose counts a worker keeps
 LONG = 100               # characters from which a piece is counted anew each time
-SHORT = 40               # bytes up to which looking through all pairs is faster than a heap
-NEVER = 1 << 32          # rank of a pair that does not merge
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,8 +45,8 @@ class TokenCounter(dict):
         super().__init__()
         self.ranks, self.joined = ranks, joined
         self.special_tokens = special
-        self.pieces, self.common_pieces = regex.compile(PIECES), re.compile(COMMON_PIECES)
-        self.numbers, self.beyond = re.compile(f"[{NUMBERS}]"), re.compile("[\U00010000-\U0010ffff]")
+        self.pieces, self.rare = re.compile(PIECES), re.compile(f"[{re.escape(RARE)}\U00010000-\U0010ffff]")
+        self.cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
 
     @classmethod
@@ -67,28 +64,13 @@ class TokenCounter(dict):
 
     def __missing__(self, piece: str) -> int:
         symbols = piece.encode()
-        count = self.merge_short(symbols) if len(symbols) <= SHORT else self.merge(symbols)
+        count = self.merge(symbols)
         if len(piece) < LONG:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = count
         return count
 
-    def merge_short(self, symbols: bytes) -> int:
-        """The same as merge, for few symbols."""
-        known, joined = self.ranks.get, self.joined
-        symbol = list(symbols)
-        ranks = [known(a << 20 | b, NEVER) for a, b in zip(symbols, symbols[1:])]
-        while ranks and (least := min(ranks)) != NEVER:
-            i = ranks.index(least)
-            new = symbol[i] = joined[least]
-            del symbol[i + 1], ranks[i]
-            if i < len(ranks):
-                ranks[i] = known(new << 20 | symbol[i + 1], NEVER)
-            if i:
-                ranks[i - 1] = known(symbol[i - 1] << 20 | new, NEVER)
-        return len(symbol)
-
     def merge(self, symbols: bytes) -> int:
         """Symbols left after merging: the lowest-rank adjacent pair goes first, of equal ones the
         leftmost. Symbols form a linked list; a heap holds the pairs, and a pair whose symbols
@@ -124,13 +106,17 @@ class TokenCounter(dict):
                     heapq.heappush(heap, rank << 32 | h)
         return count
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text, which never merge with one another."""
+        if text.isascii() or not self.rare.search(text):
+            return self.pieces.findall(text)
+        return [text[start:end] for _, (start, end) in self.cut(text)]
+
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        common = text.isascii() or not (self.numbers.search(text) or self.beyond.search(text))
-        pieces = self.common_pieces if common else self.pieces
         parts = [text] if self.special is None else self.special.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, pieces.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.split(part))) for part in parts)
 
 
 def token_count(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Column:

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import pack_sequences
-from eventide.llm.jobs import packed_documents
+from eventide.llm.bpe_codec import letters_of_bytes
+from eventide.llm.jobs import packed_documents, read_vocabulary
 from eventide.llm.packing import WINDOW, best_fit, pack
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources, quotas, schedule
@@ -79,7 +81,8 @@ def test_packing_places_every_token_once(spark):
 
 def test_sequences_are_filled_by_tokens(spark, tmp_path, monkeypatch):
     # A made-up vocabulary without merges, so that every byte is a token.
-    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"merges": []}, "added_tokens": []}))
+    letters = {letter: b for b, letter in enumerate(letters_of_bytes())}
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"vocab": letters, "merges": []}, "added_tokens": []}))
     monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
     rows = [(1, "中" * 2000, 0, 0), (2, "two words " * 400, 0, 6000), (3, None, 0, 10000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, mix_slot long, mix_place long").coalesce(1)
@@ -152,3 +155,33 @@ def test_tokens_match_the_library(spark):
     assert [counter.count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
     docs = spark.createDataFrame([(None,), ("",), ("it's",)], "text string")
     assert [r[0] for r in docs.select(token_count(docs, vocabulary)).collect()] == [0, 0, 2]
+
+
+def test_counts_match_the_library_after_every_character():
+    from tokenizers import Tokenizer
+
+    vocabulary = read_vocabulary()
+    library, counter = Tokenizer.from_str(vocabulary), TokenCounter.load(vocabulary)
+    texts = [f"{chr(i)}'s {chr(i)}a" for i in range(0x32000) if not 0xD800 <= i < 0xE000] + ["ab" * 3000, "=" * 999]
+    assert all(counter.count(t) == len(library.encode(t, add_special_tokens=False).ids) for t in texts)
+
+
+def test_pipeline_takes_odd_rows(spark, tmp_path, data_root):
+    """Made-up rows beside real documents: nulls, repeated ids, a map, and columns named like those made on the way."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    odd = spark.createDataFrame([(None, None), (None, ""), (3, "again " * 80), (3, None)], "doc_id long, text string")
+    docs = docs.unionByName(odd, allowMissingColumns=True).withColumns(
+        {"_size": F.lit(5), "_source": F.lit("x"), "id": F.lit(1), "row": F.create_map(F.lit("a"), F.lit(1))})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).persist()
+        assert {"doc_id", "text", "lang", "source", "n_chars", "_size", "_source", "id", "row"} <= set(docs.columns), name
+    assert docs.count() > 50
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_packing_in_an_order_named_like_its_own_columns(spark):
+    docs = spark.createDataFrame([(i, 5 - i, 10) for i in range(5)], "doc_id long, id long, n long")
+    assert pack(docs, F.col("n"), order=("id", "n")).count() == 5

@@ -8,6 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from eventide.llm import token_alignment as alignment
+from eventide.llm.bpe_codec import letters_of_bytes
 from eventide.llm.jobs import PIECE_MODEL, VOCABULARY, aligned_documents, read_vocabulary
 
 
@@ -22,7 +23,7 @@ def plain_alignment(files, texts):
     library = Tokenizer.from_str(files[0])
     library.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_proto=files[1])
-    letters = {letter: b for b, letter in enumerate(alignment.letters_of_bytes())}
+    letters = {letter: b for b, letter in enumerate(letters_of_bytes())}
     found, documents = [], collections.Counter()
     for text in texts:
         whole = f" {text}".encode()
