@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.llm.encodings import token_lengths
 from eventide.llm.graphs import one_row_each
 from eventide.llm.jobs import GOOD_FROM, read_vocabulary
 from eventide.llm.near_duplicates import near_duplicates
@@ -16,7 +17,6 @@ from eventide.llm.packing import pack
 from eventide.llm.quality_classifier import quality_score
 from eventide.llm.quality_rules import judge_quality
 from eventide.llm.source_mixing import mix_sources
-from eventide.llm.token_counts import token_count
 from eventide.sources.tables_io import materialize
 
 
@@ -49,7 +49,7 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place documents in training sequences together with their neighbours in the mix,
     by their tokens under the default vocabulary. Sequences are numbered along the mix."""
-    return pack(docs, token_count(docs, read_vocabulary()), order=("mix_slot", "mix_place"))
+    return pack(docs, token_lengths(docs, read_vocabulary()), order=("mix_slot", "mix_place"))
 
 
 STAGES = [
