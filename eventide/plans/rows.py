@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.values import strict_int
 from eventide.operators import relational
+from eventide.operators.udfs import reduce_by_key
 
 _V = "CASE WHEN regexp_full_match(value, '-?[0-9]{1,18}') THEN CAST(value AS BIGINT) END"
 _DEDUP = "(SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id)"
@@ -243,3 +246,17 @@ def rebalance(spark: SparkSession, root: str, n: int | None = None) -> DataFrame
 
 
 REBALANCE_SQL = "SELECT * FROM speed_topic"
+
+
+def device_value_step(spark: SparkSession, root: str) -> DataFrame:
+    """The step in which each device counts: the greatest common divisor of its integer values."""
+    rows = tables.readings(spark, root, "reading_id", "device_key", "value").where("device_key IS NOT NULL")
+    steps = rows.select("device_key", F.abs(strict_int(F.col("value"))).alias("value_step"))
+    return reduce_by_key(steps, ["device_key"], "value_step", math.gcd)
+
+
+DEVICE_VALUE_STEP_SQL = """
+SELECT device_key, list_reduce(list(abs(CAST(value AS BIGINT))), lambda a, b: gcd(a, b)) AS value_step
+FROM (SELECT DISTINCT reading_id, device_key, value FROM sensor_readings)
+WHERE device_key IS NOT NULL AND regexp_full_match(value, '-?[0-9]{1,18}') GROUP BY device_key
+"""

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import streams
+from eventide.plans import silence, streams
 from eventide.plans.streams import keyed_table_view, stream_window_join, stream_window_reduce, topic_to_keyed_table
 from eventide.session import work_dir
 from eventide.sources import topic
 from eventide.streaming import event_time as st
 from eventide.streaming import state
 from eventide.streaming.replay import Replay, run_with_restart
+from tests.helpers import assert_same_as_sql
 from tests.test_goldens import BASE, KEYS, T2, T3, T4
 
 SCHEMA = "reading_id long, device_key string, value string, event_ms long, ingest_ms long"
@@ -190,3 +191,18 @@ def test_running_sum_stays_exact_beyond_64_bits_and_a_restart(spark, tmp_path):
     assert dict(found.dtypes)["running_total"] == "decimal(38,0)"
     assert {r.reading_id: (r.device_key, r.v, int(r.running_total)) for r in found.collect()} == want
     assert max(totals.values()) > 2**63
+
+
+@pytest.mark.parametrize("rows_per_slice", [3, 100])
+def test_silence_is_reported_to_the_millisecond(spark, tmp_path, rows_per_slice):
+    hour = 3_600_000
+    times = {"a": [5, 5, hour + 4, 2 * hour + 4, 2 * hour + 4], "b": [1000, 3 * hour - 1], "c": [3 * hour + 1], "d": [3 * hour], None: [7, 4 * hour]}
+    rows = sorted((t, key or "") for key, at in times.items() for t in at)
+    rows = [(i, key or None, t) for i, (t, key) in enumerate(rows)]
+    rows += rows[::2]   # repeated deliveries
+    spark.createDataFrame(rows, "reading_id long, device_key string, ingest_ms long").coalesce(1).write.parquet(f"{tmp_path}/t")
+    os.rename(next(os.path.join(tmp_path, "t", f) for f in os.listdir(tmp_path / "t") if f.startswith("part")), tmp_path / "sensor_readings.parquet")
+    os.rename(tmp_path / "t", tmp_path / "rest")
+    found = silence.device_silence_alerts(spark, str(tmp_path), rows_per_slice)
+    assert_same_as_sql(found, str(tmp_path), silence.DEVICE_SILENCE_ALERTS_SQL)
+    assert sorted(r.silent_from_ms for r in found.collect()) == [1000, hour + 4, 2 * hour + 4, 3 * hour - 1, 3 * hour]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventide.functions.text import nonword_tokens
-from eventide.operators.udfs import flat_map, pairwise_reducer, table_function, vectorized
+from eventide.operators.udfs import flat_map, pairwise_reducer, reduce_by_key, table_function, vectorized
 from eventide.sources.sequence import sequence
 
 
@@ -42,3 +42,14 @@ def test_sequence_every_instance_emits_all(spark):
     rows = df.collect()
     assert len(rows) == 12 and sum(r.value for r in rows) == 24
     assert sorted(r.value for r in sequence(spark, 3, prefix="str_").collect()) == ["str_1", "str_2", "str_3"]
+
+
+def test_reduce_by_key_folds_before_the_shuffle(spark):
+    rows = [("hot" if i % 3 else f"k{i % 50}", i % 2 or None, i if i % 7 else None) for i in range(5000)] + [(None, 1, 4), ("empty", 1, None)]
+    df = spark.createDataFrame(rows, "k string, part int, v long").repartition(6)
+    want = {}
+    for k, part, v in rows:
+        if v is not None:
+            want[k, part] = max(v, want.get((k, part), v))
+    assert {(r.k, r.part): r.v for r in reduce_by_key(df, ["k", "part"], "v", max).collect()} == want
+    assert reduce_by_key(df.limit(0), ["k"], "v", max).count() == 0
