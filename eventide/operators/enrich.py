@@ -1,17 +1,22 @@
 """Calling an external service from inside a job, and writing to an external store.
 
-Both run per partition: one client (or writer) per task, set up once, with a bounded number
-of attempts per call. A failed call is recorded in an ``error`` column and never stops the
-job; a write that exhausts its attempts fails the task (and so the job), since silently
-losing data is worse.
+Both run per partition: one client per task, set up once, with a bounded number of attempts per
+call. A failed call is recorded in an ``error`` column and never stops the job; a write that
+exhausts its attempts fails the task (and so the job), since silently losing data is worse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 
 def call_service(df: DataFrame, arg_col: str, client_factory: Callable[[], object],
@@ -32,11 +37,8 @@ def call_service(df: DataFrame, arg_col: str, client_factory: Callable[[], objec
     idx = df.columns.index(arg_col)
 
     def run(batches):
-        import time
         from concurrent.futures import ThreadPoolExecutor
 
-        import pyarrow as pa
-
         client = client_factory()  # once per task
 
         def one(arg):
@@ -64,43 +66,75 @@ def call_service(df: DataFrame, arg_col: str, client_factory: Callable[[], objec
     return df.mapInArrow(run, schema)
 
 
-def write_in_batches(df: DataFrame, writer_factory: Callable[[int], object], batch_rows: int = 10_000,
-                     attempts: int = 6, wait_s: float = 0.5) -> None:
-    """Bulk-write ``df`` through ``writer.write(partition_id, batch_no, rows)`` in batches.
+class Store(Protocol):
+    """An outside store that takes a bulk load in parts and shows them only once the load is committed."""
 
-    ``writer_factory(partition_id)`` runs once per task. A batch that fails is retried up to
-    ``attempts`` times ``wait_s`` apart, with a fresh writer after each failure; when the
-    attempts run out the task fails. Writers should make ``(partition_id, batch_no)``
-    idempotent, since a retried task writes its batches again.
-    """
+    def connect(self) -> object:
+        """A client with ``write(task, number, rows)``, which takes an Arrow table. Writing the same ``task`` and
+        ``number`` again must replace what an earlier attempt left."""
 
-    def run(rows):
-        import time
+    def commit(self, tasks: list[str]) -> None:
+        """Show what these tasks wrote, and nothing that others left behind."""
 
-        from pyspark import TaskContext
+    def abort(self) -> None:
+        """Forget everything that was written."""
 
-        pid = TaskContext.get().partitionId()
-        writer = writer_factory(pid)
-        buf, batch_no = [], 0
 
-        def flush(batch, no):
-            nonlocal writer
-            for attempt in range(attempts):
-                try:
-                    writer.write(pid, no, batch)
-                    return
-                except Exception:
-                    if attempt + 1 == attempts:
-                        raise
-                    time.sleep(wait_s)
-                    writer = writer_factory(pid)  # reopen before retrying
-
-        for row in rows:
-            buf.append(row.asDict())
-            if len(buf) >= batch_rows:
-                flush(buf, batch_no)
-                buf, batch_no = [], batch_no + 1
-        if buf:
-            flush(buf, batch_no)
-
-    df.foreachPartition(run)
+def write_in_batches(df: DataFrame, store: Store, batch_rows: int = 10_000, attempts: int = 6, wait_s: float = 0.5) -> None:
+    """Load ``df`` into ``store`` in batches of ``batch_rows``, whole or not at all.
+
+    Each task connects once. A batch that fails is tried up to ``attempts`` times, ``wait_s`` apart, with a new
+    connection each time; when the attempts run out the task fails. Spark runs a failed or lost task again
+    under a new name, and the load is committed when every part of ``df`` has been written by one task.
+    If the job fails, the load is aborted.
+    """
+
+    @dataclass
+    class Written(WriterCommitMessage):
+        task: str
+
+    class Load(DataSourceArrowWriter):
+        def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+            task, client = uuid.uuid4().hex, store.connect()
+            for number, rows in enumerate(in_tables(iterator, batch_rows)):
+                for attempt in range(1, attempts + 1):
+                    try:
+                        client.write(task, number, rows)
+                        break
+                    except Exception:
+                        if attempt == attempts:
+                            raise
+                        time.sleep(wait_s)
+                        client = store.connect()
+            return Written(task)
+
+        def commit(self, messages: list[Written | None]) -> None:
+            store.commit([message.task for message in messages if message])
+
+        def abort(self, messages: list[Written | None]) -> None:
+            store.abort()
+
+    class Loads(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "store_in_batches"
+
+        def writer(self, schema: T.StructType, overwrite: bool) -> Load:
+            return Load()
+
+    df.sparkSession.dataSource.register(Loads)
+    df.write.format(Loads.name()).mode("append").save()
+
+
+def in_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of ``rows`` rows, the last one shorter."""
+    held, missing = [], rows
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch.slice(0, missing))
+            batch, missing = batch.slice(missing), missing - held[-1].num_rows
+            if not missing:
+                yield pa.Table.from_batches(held)
+                held, missing = [], rows
+    if held:
+        yield pa.Table.from_batches(held)

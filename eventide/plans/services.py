@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventide import tables
 from eventide.functions.time import utc_day
 from eventide.functions.values import strict_int
 from eventide.operators.enrich import call_service, write_in_batches
+from eventide.plans.keyed import keyed_current_view
 from eventide.session import work_dir
 
 
@@ -43,40 +48,49 @@ def reading_service_enrich(spark: SparkSession, root: str, client_factory=None)
     return out.select("reading_id", "device_key", "value", "result", "error")
 
 
-def parquet_store_writer(folder: str, schema: StructType):
-    """Writer factory for a folder-backed store: batch (p, b) becomes one Parquet file named
-    after it, so a retried batch replaces its own file. Every file has the types of ``schema``."""
-    columns = to_arrow_schema(schema)
+class FolderStore:
+    """A store of Parquet files below ``folder``. A load is written to a hidden folder, which commit renames."""
 
-    def make(pid: int):
-        class FolderStore:
-            def __init__(self):
-                import pyarrow.fs as pafs
+    def __init__(self, folder: str):
+        self.folder, self.load = folder, uuid.uuid4().hex
 
-                self.fs, self.root = pafs.FileSystem.from_uri(folder)
-                self.fs.create_dir(self.root, recursive=True)
+    def _place(self, name: str) -> tuple[fs.FileSystem, str]:
+        files, root = fs.FileSystem.from_uri(self.folder)
+        return files, f"{root}/{name}{self.load}"
 
-            def write(self, p: int, b: int, rows: list[dict]) -> None:
-                import pyarrow as pa
-                import pyarrow.parquet as pq
+    def connect(self) -> FolderStore:
+        return self
 
-                pq.write_table(pa.Table.from_pylist(rows, columns), f"{self.root}/part-{p:05d}-{b:06d}.parquet",
-                               filesystem=self.fs)
+    def write(self, task: str, number: int, rows: pa.Table) -> None:
+        files, written = self._place("_load-")
+        files.create_dir(f"{written}/{task}", recursive=True)
+        pq.write_table(rows, f"{written}/{task}/{number:06d}.parquet", filesystem=files)
 
-        return FolderStore()
+    def commit(self, tasks: list[str]) -> None:
+        files, written = self._place("_load-")
+        files.create_dir(written, recursive=True)
+        for entry in files.get_file_info(fs.FileSelector(written)):
+            if entry.base_name not in tasks:   # left by a task that was run again
+                files.delete_dir(entry.path)
+        files.move(written, self._place("load-")[1])
 
-    return make
+    def abort(self) -> None:
+        files, written = self._place("_load-")
+        if files.get_file_info(written).type != fs.FileType.NotFound:
+            files.delete_dir(written)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All rows of committed loads."""
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
 
 
 def batched_retry_sink(spark: SparkSession, root: str, batch_rows: int = 5_000) -> DataFrame:
-    """The keyed table's current cells bulk-written to a store in batches with retries;
+    """The keyed table's current cells bulk-written to a store in batches with retries, whole or not at all;
     returns what the store holds afterwards."""
-    from eventide.plans.keyed import keyed_current_view
-
-    store = work_dir(spark, "batched_retry_sink")
     cells = keyed_current_view(spark, root)
-    write_in_batches(cells, parquet_store_writer(store, cells.schema), batch_rows=batch_rows)
-    return spark.read.schema(cells.schema).parquet(store)
+    store = FolderStore(work_dir(spark, "batched_retry_sink"))
+    write_in_batches(cells, store, batch_rows)
+    return store.read(spark, cells.schema)
 
 
 def console_sink(spark: SparkSession, root: str, rows_per_slice: int = 100_000) -> DataFrame:

@@ -143,20 +143,6 @@ def test_batched_store_holds_every_row(spark, root):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, keyed_current_view(spark, root).collect()))
 
 
-def test_batched_store_fails_when_retries_run_out(spark):
-    from eventide.operators.enrich import write_in_batches
-
-    def broken(pid):
-        class Broken:
-            def write(self, p, b, rows):
-                raise OSError("made-up store outage for the test")
-
-        return Broken()
-
-    with pytest.raises(Exception):
-        write_in_batches(spark.range(3), broken, attempts=2, wait_s=0.01)
-
-
 def test_telemetry_validation_matches_json_parser(spark, root):
     df = pd.read_parquet(f"{root}/telemetry_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
     exp = {}

@@ -108,9 +108,9 @@ def test_published_messages_keep_their_fields(spark, data_root):
 
 def test_store_keeps_types_of_empty_columns(spark):
     rows = spark.createDataFrame([(1, None), (2, None)], "k long, v string").coalesce(1)
-    store = work_dir(spark, "store")
-    write_in_batches(rows, services.parquet_store_writer(store, rows.schema), batch_rows=1)
-    assert sorted(spark.read.schema(rows.schema).parquet(store).collect()) == [(1, None), (2, None)]
+    store = services.FolderStore(work_dir(spark, "store"))
+    write_in_batches(rows, store, batch_rows=1)
+    assert sorted(store.read(spark, rows.schema).collect()) == [(1, None), (2, None)]
 
 
 def test_tokenizers_take_long_runs_in_their_stride(spark):
