@@ -10,12 +10,15 @@ Tokenizers (see :mod:`eventide.functions.text`):
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide import tables
-from eventide.functions.text import NON_WORD, nonword_tokens, nonword_tokens_keep_leading, space_tokens
+from eventide.functions.text import nonword_tokens, nonword_tokens_keep_leading, space_tokens
 from eventide.sources.tables_io import materialize
 
 
@@ -104,43 +107,21 @@ SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY i)::INTEGER AS
 """
 
 
-def _count_per_partition(pattern: str):
-    """Per-partition function: the tokenizer is compiled once per partition, then applied to
-    every line of it (Arrow batches in, Arrow batches out)."""
-
-    def count(batches):
-        import re
-
-        import pyarrow as pa
-
-        splitter = re.compile(pattern)  # set up once per partition
-        for batch in batches:
-            ids = batch.column(0)
-            lines = batch.column(1).to_pylist()
-            n_words, n_chars = [], []
-            for line in lines:
-                if line is None:
-                    n_words.append(None)
-                    n_chars.append(None)
-                    continue
-                n_words.append(sum(1 for piece in splitter.split(line.lower()) if piece))
-                n_chars.append(len(line))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n_words, pa.int32()), pa.array(n_chars, pa.int32())],
-                names=["line_id", "n_words", "n_chars"],
-            )
-
-    return count
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word count and length of the lines of a partition; the matcher is made once for all its batches."""
+    matcher = pc.MatchSubstringOptions("[A-Za-z0-9_]+")
+    for batch in batches:
+        lowered = batch.column("lowered")
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_id"), pc.count_substring_regex(lowered, options=matcher).cast("int32"), batch.column("n_chars")],
+            ["line_id", "n_words", "n_chars"],
+        )
 
 
 def map_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Per line: word count and length in code points, from a per-partition function."""
-    schema = T.StructType([
-        T.StructField("line_id", T.LongType()),
-        T.StructField("n_words", T.IntegerType()),
-        T.StructField("n_chars", T.IntegerType()),
-    ])
-    return _lines(spark, root, "line_id", "line").mapInArrow(_count_per_partition(NON_WORD), schema)
+    lines = _lines(spark, root, "line_id", "line").select("line_id", F.lower("line").alias("lowered"), F.length("line").alias("n_chars"))
+    return lines.mapInArrow(_count_words, "line_id long, n_words int, n_chars int")
 
 
 MAP_PARTITIONS_SQL = """

@@ -104,11 +104,13 @@ def sensor_window_stats_by_city(spark: SparkSession, root: str, size_ms: int = 6
     r = _with_v(spark, root, "reading_id", "device_key", "event_ms").filter(
         F.col("device_key").isNotNull() & F.col("event_ms").isNotNull()
     )
-    located = r.join(device_cities(spark, root), "device_key", "left")
-    return located.groupBy("city", window_start(F.col("event_ms"), size_ms).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_distinct("device_key").alias("n_devices"),
-        F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.sum("v").alias("sum_value"),
+    # Folded per device first: a device with very many readings joins its city with one row a window.
+    per_device = r.groupBy("device_key", window_start(F.col("event_ms"), size_ms).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"), F.sum("v").alias("total"),
+    )
+    return per_device.join(device_cities(spark, root), "device_key", "left").groupBy("city", "window_start").agg(
+        F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_devices"),
+        F.min("low").alias("min_value"), F.max("high").alias("max_value"), F.sum("total").alias("sum_value"),
     )
 
 
