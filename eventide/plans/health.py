@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide import tables
 from eventide.functions.values import strict_int
 from eventide.operators.history import looking_back
+from eventide.sources.tables_io import materialize
 
 DEVICE = ["device_key"]
 
@@ -24,8 +25,8 @@ def gaps_and_runs(readings: DataFrame) -> DataFrame:
     known = looking_back(readings, DEVICE, found={"before_ms": (F.max, F.col("event_ms")), "last": (F.max, valued)},
                          with_same_time=False, **order)
     begins = (F.col("v").isNotNull() & ~F.col("last.v").eqNullSafe(F.col("v"))).cast("long")
-    gap = known.select("device_key", "reading_id", "event_ms", "v", (F.col("event_ms") - F.col("before_ms")).alias("gap_ms"), begins.alias("begins"))
-    runs = looking_back(gap, DEVICE, found={"run_no": (F.sum, F.col("begins"))}, with_same_time=True, **order)
+    neighbours = known.select("device_key", "reading_id", "event_ms", "v", (F.col("event_ms") - F.col("before_ms")).alias("gap_ms"), begins.alias("begins"))
+    runs = looking_back(materialize(neighbours, "neighbouring_readings"), DEVICE, found={"run_no": (F.sum, F.col("begins"))}, with_same_time=True, **order)
     each = runs.groupBy("device_key", "run_no").agg(
         F.max("gap_ms").alias("gap_ms"), F.count("v").alias("n"), F.max("v").alias("v"),
         F.min(F.when(F.col("v").isNotNull(), F.col("event_ms"))).alias("from_ms"),

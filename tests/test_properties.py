@@ -202,11 +202,14 @@ def test_rebalance_sizes_differ_by_at_most_one(spark, root):
 
 
 def test_sort_within_partitions_is_local(spark, root):
-    df = rows.sort_within_partitions(spark, root)
-    parts = df.withColumn("pid", F.spark_partition_id()).toPandas()
-    for _, g in parts.groupby("pid"):
-        keys = list(zip(g.device_key.fillna(""), -g.event_ms.fillna(0)))
-        assert keys == sorted(keys) or g.device_key.isna().any()
+    sorted_rows = rows.sort_within_partitions(spark, root)
+    parts = sorted_rows.select(F.spark_partition_id().alias("part"), "device_key", "event_ms", "reading_id").collect()
+    placed: dict[int, list] = {}
+    for r in parts:   # missing keys first, missing times last
+        late = (1, 0) if r.event_ms is None else (0, -r.event_ms)
+        placed.setdefault(r.part, []).append((r.device_key is not None, (r.device_key or "").encode(), late, r.reading_id))
+    assert sum(map(len, placed.values())) == spark.read.parquet(f"{root}/sensor_readings.parquet").count()
+    assert all(keys == sorted(keys) for keys in placed.values())
 
 
 def test_text_folder_round_trip_keeps_odd_lines(spark):
