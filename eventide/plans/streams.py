@@ -76,7 +76,7 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str):
         )
 
 
-def replay_source(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def replay_source(spark: SparkSession, root: str, rows_per_slice: int | None = None) -> DataFrame:
     """Every reading row once as stored, with its arrival rank, delivered through a stream in
     arrival order and written to a sink across a stop and a restart."""
     replay = _reading_replay(spark, root, "replay_source", rows_per_slice)
