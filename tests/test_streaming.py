@@ -255,3 +255,16 @@ def test_running_totals_count_copies_once_across_micro_batches(spark, total):
         want.append((reading_id, device, so_far[device]))
     found = spark.read.parquet(out).select("reading_id", "device_key", total).collect()
     assert sorted((i, device, int(n)) for i, device, n in found) == want
+
+
+def test_silent_devices_share_state(spark, tmp_path):
+    readings = spark.range(3000).select(F.col("id").alias("reading_id"), F.concat(F.lit("d"), "id").alias("device_key"),
+                                        F.col("id").alias("ingest_ms"))
+    readings.write.parquet(f"{tmp_path}/in")
+    query = silence.silence_alerts(spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/in"), str(tmp_path))
+    try:
+        query.processAllAvailable()
+        kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    finally:
+        query.stop()
+    assert 0 < kept <= 3 * state.GROUPS   # a group has a value and two entries for its timer
