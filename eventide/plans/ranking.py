@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,8 +74,11 @@ def click_probability(training: DataFrame, scored: DataFrame, penalty: float = P
     # The estimator halves its penalty. Weights are penalised as they are, not those of standardised columns.
     fit = LogisticRegression(featuresCol="v", labelCol="label", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000)
     model = fit.fit(training.select(array_to_vector("x").alias("v"), F.col("clicked").cast("double").alias("label")))
-    judged = model.transform(scored.withColumn("v", array_to_vector("x")))
-    return judged.select(*scored.columns, vector_to_array("probability")[1].alias("p_click"))
+    # Scored by columns, so that the returned rows carry the weights alone and not the model with its summary.
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    products = F.zip_with("x", weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(float(model.intercept)), lambda total, x: total + x)
+    return scored.withColumn("p_click", 1 / (1 + F.exp(-margin)))
 
 
 def click_prediction(spark: SparkSession, root: str, since_ms: int = LAST_DAY_MS) -> DataFrame:

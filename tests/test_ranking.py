@@ -60,3 +60,11 @@ def test_click_probability_without_two_outcomes(spark):
     scored = spark.createDataFrame([(1, [0.5])], "id int, x array<double>")
     for rows, want in (([], None), ([([1.0], True), ([2.0], True)], 1.0), ([([1.0], False)], 0.0)):
         assert ranking.click_probability(spark.createDataFrame(rows, schema), scored).first()["p_click"] == want
+
+
+def test_scored_rows_carry_no_model(spark, capsys):
+    training = spark.createDataFrame([([float(i % 5)], i % 3 == 0) for i in range(30)], "x array<double>, clicked boolean")
+    found = ranking.click_probability(training, spark.createDataFrame([(1, [0.5])], "id int, x array<double>"))
+    assert 0 < found.first()["p_click"] < 1
+    found.explain(True)
+    assert "UDF" not in capsys.readouterr().out
