@@ -93,7 +93,7 @@ def batched_retry_sink(spark: SparkSession, root: str, batch_rows: int = 5_000)
     return store.read(spark, cells.schema)
 
 
-def console_sink(spark: SparkSession, root: str, rows_per_slice: int = 100_000) -> DataFrame:
+def console_sink(spark: SparkSession, root: str, rows_per_slice: int | None = None) -> DataFrame:
     """Readings per source task and UTC day of arrival, printed to the console after every
     micro-batch, every row of them, by a streaming query over the replayed readings; returns the same figures as
     a table."""
