@@ -218,7 +218,7 @@ def keyed_table_view(spark: SparkSession, folder: str) -> DataFrame:
     ).select("row_key", F.col("_v.value").alias("value"), F.col("_v.version").alias("version"), "n_writes")
 
 
-def speed_topic_to_keyed_table(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def speed_topic_to_keyed_table(spark: SparkSession, root: str, rows_per_slice: int | None = None) -> DataFrame:
     """The speed topic replayed from its earliest offsets and upserted into the keyed table;
     returns the table's current view of the written row keys."""
     msgs = topic.read_topic_files(spark, f"{root.rstrip('/')}/speed_topic.parquet")
