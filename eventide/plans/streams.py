@@ -289,7 +289,7 @@ WINDOWS = "device_key string, window_start long, window_end long, n_rows long, v
 
 
 def stream_window_reduce(readings: DataFrame, delay_ms: int, size_ms: int,
-                         rows_per_slice: int = ROWS_PER_SLICE, name: str = "window_reduce") -> DataFrame:
+                         rows_per_slice: int | None = None, name: str = "window_reduce") -> DataFrame:
     """Streamed reduce of replayed readings per device and event-time window.
 
     The readings (``reading_id, device_key, value, event_ms, ingest_ms``) arrive in arrival order,
@@ -322,7 +322,7 @@ def stream_window_reduce(readings: DataFrame, delay_ms: int, size_ms: int,
     return without_marker(spark.read.schema(WINDOWS).parquet(out)).where("device_key IS NOT NULL")
 
 
-def sensor_window_stream(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def sensor_window_stream(spark: SparkSession, root: str, rows_per_slice: int | None = None) -> DataFrame:
     """Per device and 10-second window, the readings a 5-second delay keeps, reduced as a stream."""
     readings = tables.table(spark, root, "sensor_readings", *READING_COLS)
     return stream_window_reduce(readings, DELAY_MS, SIZE_MS, rows_per_slice, "sensor_window")
