@@ -31,7 +31,6 @@ from eventide.streaming.event_time import END_KEY, END_MS, window_reduce_stream,
 from eventide.streaming.replay import Replay, run_with_restart
 
 ARRIVAL = ["ingest_ms", "reading_id"]
-ROWS_PER_SLICE = 100_000   # rows of one micro-batch, however large the table
 READING_COLS = ("reading_id", "source_task", "device_key", "value", "event_ms", "ingest_ms")
 
 
@@ -40,17 +39,6 @@ def _reading_replay(spark: SparkSession, root: str, name: str, rows_per_slice: i
     return Replay.stage(raw, ARRIVAL, rows_per_slice, name=name)
 
 
-def _once(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Copies share their arrival time, so state is kept only for a
-    minute of arrival time behind the newest row (bounded state)."""
-    return (
-        stream.withColumn("_arrival", F.timestamp_millis(F.col("ingest_ms")))
-        .withWatermark("_arrival", "1 minute")
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("_arrival")
-    )
-
-
 @contextmanager
 def _without_idle_batches(spark: SparkSession):
     """Start queries that skip watermark-only micro-batches.
@@ -239,7 +227,7 @@ PAIRS = ("device_key string, window_start long, l_id long, l_payload string, l_e
 
 
 def stream_window_join(left: DataFrame, right: DataFrame, delay_ms: int, size_ms: int,
-                       rows_per_slice: int = ROWS_PER_SLICE, name: str = "window_join") -> DataFrame:
+                       rows_per_slice: int | None = None, name: str = "window_join") -> DataFrame:
     """Streamed join of two replayed inputs on device and event-time window.
 
     Both inputs (``id, device_key, event_ms, ingest_ms, payload``) arrive as one stream in arrival
@@ -278,7 +266,7 @@ def stream_window_join(left: DataFrame, right: DataFrame, delay_ms: int, size_ms
     return spark.read.schema(PAIRS).parquet(out)
 
 
-def sensor_site_window_stream(spark: SparkSession, root: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def sensor_site_window_stream(spark: SparkSession, root: str, rows_per_slice: int | None = None) -> DataFrame:
     """Pairs of a kept reading and a kept site report with equal key and 10-second window, joined as streams."""
     left, right = as_sides(tables.table(spark, root, "sensor_readings", *READING_COLS), tables.sites(spark, root))
     pairs = stream_window_join(left, right, JOIN_DELAY_MS, SIZE_MS, rows_per_slice, "sensor_site_window")
