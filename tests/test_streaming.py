@@ -268,3 +268,15 @@ def test_silent_devices_share_state(spark, tmp_path):
     finally:
         query.stop()
     assert 0 < kept <= 3 * state.GROUPS   # a group has a value and two entries for its timer
+
+
+def test_live_folder_stays_small(spark):
+    replay = Replay.stage(spark.range(60).select(F.col("id").alias("at")), ["at"], 10, name="short-list")
+    query = replay.stream().writeStream.format("noop").option("checkpointLocation", work_dir(spark, "short-list-ckpt")).start()
+    try:
+        replay.feed(query)
+    finally:
+        query.stop()
+    live = replay.live.removeprefix("file:")
+    assert sorted(f for f in os.listdir(live) if not f.startswith(".")) == ["slice-5", "start"]
+    assert spark.read.parquet(replay.staging).count() == 50   # the others are back where they came from
