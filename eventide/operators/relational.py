@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.session import default_parallelism
 
@@ -39,10 +40,67 @@ def place_by(df: DataFrame, partition_id: Column, n: int) -> DataFrame:
     return df.repartitionById(n, partition_id)
 
 
-def replicate(df: DataFrame, n: int) -> DataFrame:
-    """Deliver every row to each of ``n`` tasks: ``n`` copies, copy ``t`` in partition ``t``."""
-    copies = df.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return copies.repartitionById(n, F.col("task"))
+def _pack(block_bytes: int):
+    """Per-partition step: rows gathered into Parquet blocks, one binary value each.
+
+    Self-contained closure, so executors need nothing but pyarrow; so is the one in ``_unpack``.
+    """
+
+    def pack(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        def block(held):
+            rows = pa.Table.from_batches(held)
+            integers = [f.name for f in rows.schema if pa.types.is_integer(f.type)]
+            sink = pa.BufferOutputStream()
+            pq.write_table(
+                rows, sink, compression="zstd", write_statistics=False,
+                use_dictionary=[name for name in rows.schema.names if name not in integers],
+                column_encoding={name: "DELTA_BINARY_PACKED" for name in integers},
+            )
+            return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
+
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= block_bytes:
+                yield block(held)
+                held, size = [], 0
+        if held:
+            yield block(held)
+
+    return pack
+
+
+def _unpack():
+    """Per-partition step: the rows of packed blocks, each with its copy's task."""
+
+    def unpack(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            for task, block in zip(batch.column("task"), batch.column("block")):
+                for rows in pq.ParquetFile(pa.BufferReader(block.as_buffer())).iter_batches():
+                    yield rows.append_column("task", pa.repeat(task, rows.num_rows))
+
+    return unpack
+
+
+def replicate(df: DataFrame, n: int, block_bytes: int = 4 << 20) -> DataFrame:
+    """Deliver every row to each of ``n`` tasks: ``n`` copies, copy ``t`` in partition ``t``.
+
+    Each task has to read the whole input, so rows travel in compressed blocks, packed once from
+    about ``block_bytes`` of rows and unpacked by the task that receives them. Columns may have
+    any type that Arrow and Parquet hold.
+    """
+    rows = df.drop("task")
+    blocks = rows.mapInArrow(_pack(block_bytes), "block binary")
+    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    schema = T.StructType([*rows.schema.fields, T.StructField("task", T.IntegerType(), False)])
+    return copies.repartitionById(n, F.col("task")).mapInArrow(_unpack(), schema)
 
 
 def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from eventide.operators import lateness, relational
 from eventide.operators import window_join as wj
 from eventide.operators.windows import ordered_average_fold
 from eventide.functions.text import nonword_tokens_keep_leading, space_tokens
+from eventide.session import settings
 
 BASE = 1_000_000_000_000
 KEYS = ["a", "a", "a", "a", "b", "b"]
@@ -138,6 +139,35 @@ def test_replicate_to_every_task(spark):
     assert all(r.pid == r.task for r in rows)
 
 
+def test_replicate_keeps_every_type_over_many_blocks(spark):
+    df = spark.range(0, 40, 1, 2).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("text"),
+        F.when(F.col("id") % 5 > 0, F.col("id").cast("short")).alias("small"), (F.col("id") / 7).alias("ratio"),
+        F.timestamp_seconds("id").alias("at"), F.col("id").cast("decimal(20,3)").alias("exact"),
+        F.encode(F.col("id").cast("string"), "UTF-8").alias("raw"), F.lit(None).alias("nothing"),
+        F.struct(F.array("id", F.lit(None)).alias("list"), F.create_map(F.lit("k"), "id").alias("map")).alias("nested"),
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        out = relational.replicate(df, 3, block_bytes=1)
+        rows = out.collect()
+    assert out.schema.fields[:-1] == df.schema.fields
+    assert [sorted(r[:-1] for r in rows if r.task == t) for t in range(3)] == 3 * [sorted(tuple(r) for r in df.collect())]
+    assert relational.replicate(df.filter("id < 0"), 3).collect() == []
+
+
+def test_replicate_sends_few_bytes_to_each_task(spark):
+    n = 100_000
+    key, value = F.pmod(F.xxhash64("id"), F.lit(20_000)), F.pmod(F.hash("id"), F.lit(500))
+    df = spark.range(0, n, 1, 2).select("id", F.format_string("device-%05d", key).alias("key"), value.cast("string").alias("value"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        out = relational.replicate(df, 4)
+        assert len(out.collect()) == 4 * n
+        node = out._jdf.queryExecution().executedPlan()
+    while "Exchange" not in node.nodeName():
+        node = node.children().head()
+    assert node.metrics().apply("shuffleBytesWritten").value() < 4 * n * 8
+
+
 def test_partition_by_parity(spark):
     df = spark.createDataFrame([(v,) for v in range(1, 7)], "v long")
     placed = relational.place_by(df, F.pmod(F.col("v"), F.lit(2)).cast("int"), 2)
